@@ -25,3 +25,38 @@ def top_k_per_key(df: DataFrame, key: str | list[str], order: list, k: int, rank
     keys = [key] if isinstance(key, str) else list(key)
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
+
+
+def global_index(df: DataFrame, order: list, index_col: str = "idx", partitions: int | None = None) -> DataFrame:
+    """Number rows 0..N-1 in ``order`` without a single-partition window.
+
+    Rows are range-partitioned and sorted by ``order``; each row's position is
+    its partition's offset (a cumulative count over the few partition sizes)
+    plus its position inside the partition. The sorted data is checkpointed
+    to the shared checkpoint folder first so both passes see the same ranges.
+    """
+    from kinora.session import ensure_checkpoint_dir
+
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cols = [c if not isinstance(c, str) else F.col(c) for c in order]
+    sorted_df = (
+        df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
+        .withColumn("__mid", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+    with_part = sorted_df.withColumn("__pid", F.shiftright("__mid", 33)).withColumn(
+        "__local", F.col("__mid").bitwiseAND(F.lit((1 << 33) - 1))
+    )
+    sizes = with_part.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
+    offsets = sizes.select(
+        "__pid",
+        (F.sum("__n").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1))).alias("__off"),
+    ).fillna(0, ["__off"])
+    # One row per partition: a bounded broadcast.
+    return (
+        with_part.join(F.broadcast(offsets), "__pid")
+        .withColumn(index_col, F.col("__off") + F.col("__local"))
+        .drop("__pid", "__local", "__off", "__mid")
+    )
