@@ -11,3 +11,21 @@ The package is organised as plain DataFrame functions:
 """
 
 __version__ = "0.1.0"
+
+
+def _pickle_by_value() -> None:
+    """Ship this package's Python functions inside Spark tasks.
+
+    Pandas UDFs and ``applyInPandas`` functions defined here are pickled by
+    value, so executors do not need the package installed.
+    """
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_pickle_by_value()
