@@ -19,6 +19,13 @@ GENDER_PATTERN = r"^[0-2]$"
 CJK_LIST_PATTERN = rf"^([{CJK}]*,)*[{CJK}]*$"
 
 
+MASKED_EMAILS_SQL = """
+SELECT user_id, substr(mail, 1, 3) || '***' || substr(mail, CAST(floor(length(mail) / 2) AS INTEGER) + 1) AS masked
+FROM accounts
+"""
+REGION_CHILDREN_SQL = "SELECT parent AS parent_code, code, name FROM districts WHERE parent IS NOT NULL"
+
+
 def masked_emails(spark: SparkSession, data_dir: str) -> DataFrame:
     """First 3 characters of the mail, '***', then its second half (a display mask)."""
     mail = F.col("mail")

@@ -16,6 +16,51 @@ SHOPPER_CLASS_COLUMNS = ["sex", "age_level", "pvalue_level", "shopping_level", "
 COHORT_BANDS = {"A": (6, 50), "B": (51, 200)}
 COHORT_QUOTAS = {"A": 60000, "B": 20000}
 
+# DuckDB statements stating what some jobs return, over the tables as views.
+CLEAN_BEHAVIOR_SQL = """
+WITH norm AS (
+  SELECT *, lower(trim(btag)) AS b FROM shop_behavior
+  WHERE lower(trim(btag)) IN ('pv', 'fav', 'cart', 'buy') AND ts IS NOT NULL
+)
+SELECT DISTINCT ON (seq) seq, user_id, item_id, cate_id, brand_id, shop_id, b AS btag, ts FROM norm
+"""
+BEHAVIOR_COUNTS_SQL = f"""
+WITH clean AS ({CLEAN_BEHAVIOR_SQL})
+SELECT user_id, brand_id,
+       count(*) FILTER (WHERE btag = 'pv') AS pv, count(*) FILTER (WHERE btag = 'fav') AS fav,
+       count(*) FILTER (WHERE btag = 'cart') AS cart, count(*) FILTER (WHERE btag = 'buy') AS buy
+FROM clean WHERE brand_id IS NOT NULL GROUP BY user_id, brand_id
+"""
+IMPLICIT_RATINGS_SQL = f"""
+WITH clean AS ({CLEAN_BEHAVIOR_SQL}),
+c AS (
+  SELECT user_id, cate_id,
+         count(*) FILTER (WHERE btag = 'pv') AS pv, count(*) FILTER (WHERE btag = 'fav') AS fav,
+         count(*) FILTER (WHERE btag = 'cart') AS cart, count(*) FILTER (WHERE btag = 'buy') AS buy
+  FROM clean GROUP BY user_id, cate_id
+)
+SELECT user_id, cate_id,
+       round(CAST(0.2 * least(pv, 20) + 0.4 * least(fav, 20) + 0.6 * least(cart, 20) + 1.0 * least(buy, 20) AS DOUBLE), 9)
+       AS score
+FROM c
+"""
+FIRST_INTERACTIONS_SQL = f"""
+WITH clean AS ({CLEAN_BEHAVIOR_SQL})
+SELECT user_id, item_id, btag, arg_min(ts, (ts, seq)) AS ts, arg_min(seq, (ts, seq)) AS seq
+FROM clean GROUP BY user_id, item_id, btag
+"""
+NULL_PROFILE_SQL = """
+WITH t AS (SELECT * FROM shop_behavior), n AS (SELECT count(*) AS rows,
+  count(*) FILTER (WHERE seq IS NOT NULL AND user_id IS NOT NULL AND item_id IS NOT NULL AND cate_id IS NOT NULL
+                   AND brand_id IS NOT NULL AND shop_id IS NOT NULL AND btag IS NOT NULL AND ts IS NOT NULL)
+  AS complete FROM t),
+u AS (UNPIVOT (SELECT count(*) - count(seq) AS seq, count(*) - count(user_id) AS user_id,
+  count(*) - count(item_id) AS item_id, count(*) - count(cate_id) AS cate_id, count(*) - count(brand_id) AS brand_id,
+  count(*) - count(shop_id) AS shop_id, count(*) - count(btag) AS btag, count(*) - count(ts) AS ts FROM t)
+  ON COLUMNS(*) INTO NAME "column" VALUE nulls)
+SELECT "column", nulls, 100.0 * nulls / rows AS pct, rows, complete FROM u, n
+"""
+
 
 def clean_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.clean_behavior(read_table(spark, data_dir, "shop_behavior"))

@@ -15,6 +15,19 @@ from kinora.plans import content
 from kinora.sources.tables import read_table
 
 
+RECENT_DISTINCT_VIEWS_SQL = """
+WITH e AS (SELECT DISTINCT ON (event_id) * FROM site_events),
+v AS (
+  SELECT CASE WHEN user_id IS NOT NULL THEN 'u:' || user_id WHEN cookie_uuid IS NOT NULL THEN 'c:' || cookie_uuid END
+         AS viewer, movie_id, max(ts) AS last_ts
+  FROM e WHERE lower(trim(action)) = 'browse' AND movie_id IS NOT NULL GROUP BY ALL
+)
+SELECT viewer, CAST(position AS INTEGER) AS position, movie_id, last_ts FROM (
+  SELECT *, row_number() OVER (PARTITION BY viewer ORDER BY last_ts DESC, movie_id) AS position
+  FROM v WHERE viewer IS NOT NULL) WHERE position <= 5
+"""
+
+
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.clean_events(read_table(spark, data_dir, "site_events"))
 
