@@ -208,3 +208,37 @@ def export_sequence_training_set(spark: SparkSession, data_dir: str, out_dir: st
 def popularity_next_item_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next-item hits and discounted gain of a top-10 popularity list."""
     return S.popularity_next_item(split_log(spark, data_dir))
+
+
+def state_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transition states expanded to the user's and the items' behaviour-model factors (length 110)."""
+    from kinora.operators.factorization import state_vectors as expand
+    from kinora.plans.ratings import RECALL_MODEL, behavior_model
+
+    model = behavior_model(spark, data_dir)
+    t = rl_transition_build(spark, data_dir).select("user_id", "step", "state")
+    return expand(t, model.userFactors, model.itemFactors, RECALL_MODEL[0])
+
+
+def off_policy_weights(spark: SparkSession, data_dir: str, k: int = 10, clip: float = 2.0) -> DataFrame:
+    """Importance-weighted top-k objective per user over the train transitions.
+
+    The logged probabilities come from the log itself: the behaviour policy
+    ``b`` is an item's share of all train rows, the target policy ``p`` its
+    share of the user's own train rows; ``G`` is the transition's return.
+    """
+    from kinora.operators.policy import off_policy_objective, off_policy_terms
+
+    split = split_log(spark, data_dir)
+    train = split.where(F.col("split") == "train")
+    total = train.agg(F.count(F.lit(1)).alias("_t"))
+    from kinora.operators.common import attach_scalars
+
+    b = attach_scalars(train.groupBy("item_id").agg(F.count(F.lit(1)).alias("_c")), total).select(
+        "item_id", (F.col("_c") / F.col("_t")).alias("b"))
+    per_user = train.groupBy("user_id").agg(F.count(F.lit(1)).alias("_u"))
+    p = train.groupBy("user_id", "item_id").agg(F.count(F.lit(1)).alias("_c")).join(per_user, "user_id").select(
+        "user_id", "item_id", (F.col("_c") / F.col("_u")).alias("p"))
+    tr = S.train_transitions(split).select("user_id", "step", F.col("action").alias("item_id"), "ret")
+    logged = tr.join(p, ["user_id", "item_id"]).join(b, "item_id")
+    return off_policy_objective(off_policy_terms(logged, k, clip), ["user_id"])

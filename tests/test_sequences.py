@@ -69,3 +69,11 @@ def test_split_is_partition_independent(spark, sf001):
         assert sorted(a.collect()) == sorted(b.collect())
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_off_policy_terms_example(spark):
+    from kinora.operators.policy import off_policy_terms
+
+    df = spark.createDataFrame([(0.1, 0.02, 1.0)], "p double, b double, ret double")
+    r = off_policy_terms(df).first()
+    assert r.w == pytest.approx(2.0) and r.lam == pytest.approx(3.874205, abs=1e-6)
