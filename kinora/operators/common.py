@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 
 def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
@@ -60,3 +62,54 @@ def global_index(df: DataFrame, order: list, index_col: str = "idx", partitions:
         .withColumn(index_col, F.col("__off") + F.col("__local"))
         .drop("__pid", "__local", "__off", "__mid")
     )
+
+
+def running_totals(df: DataFrame, order: list, value_cols: list[str], partitions: int | None = None) -> DataFrame:
+    """Adds ``_before_<c>``: the sum of ``c`` over all rows earlier in ``order``.
+
+    No single-partition window: rows are range-partitioned and sorted, each
+    partition sums its Arrow batches in order, and adds the totals of the
+    partitions before it (a table with one row per partition). A key that
+    holds many rows is spread over several range partitions. The sorted data
+    is checkpointed so both passes see the same ranges.
+    """
+    from kinora.session import ensure_checkpoint_dir
+
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    s = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols).withColumn(
+        "_pid", F.spark_partition_id()).checkpoint(eager=True)
+    schema = StructType(list(s.schema.fields) + [StructField("_before_" + c, DoubleType()) for c in value_cols])
+
+    def local(batches):
+        run = {c: 0.0 for c in value_cols}
+        for pdf in batches:
+            for c in value_cols:
+                vals = pdf[c].astype("float64").to_numpy()
+                cum = np.cumsum(vals)
+                pdf["_before_" + c] = run[c] + cum - vals
+                run[c] += float(cum[-1]) if len(cum) else 0.0
+            yield pdf
+
+    loc = s.mapInPandas(local, schema)
+    tot = s.groupBy("_pid").agg(*[F.sum(c).cast("double").alias("_t_" + c) for c in value_cols])
+    w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offs = tot.select("_pid", *[F.coalesce(F.sum("_t_" + c).over(w), F.lit(0.0)).alias("_o_" + c) for c in value_cols])
+    out = loc.join(F.broadcast(offs), "_pid")
+    for c in value_cols:
+        out = out.withColumn("_before_" + c, F.col("_before_" + c) + F.col("_o_" + c)).drop("_o_" + c)
+    return out.drop("_pid")
+
+
+def rank_within_key(df: DataFrame, key: str, order: list, out_col: str = "_k") -> DataFrame:
+    """0-based position of each row within its key in ``order``, skew-safe.
+
+    A global running count minus the key's first running count; the per-key
+    minimum is a partial aggregation, so a hot key is never one task.
+    """
+    t = running_totals(df.withColumn("_one", F.lit(1.0)), [key, *order], ["_one"])
+    start = t.groupBy(key).agg(F.min("_before__one").alias("_start"))
+    return t.join(start, key).withColumn(out_col, (F.col("_before__one") - F.col("_start")).cast("bigint")).drop(
+        "_one", "_before__one", "_start")

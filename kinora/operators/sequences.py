@@ -159,27 +159,38 @@ def draw_unseen(draws: DataFrame, clean: DataFrame, key_col: str, j: int = 0, se
 
     The pool is the clean log's distinct items the user lacks, ascending; the
     pick is ``pool[h mod |pool|]`` with ``h`` from md5 of ``'<seed>|key|j'``.
-    The pool is never materialized: the rank among unseen items is mapped to
-    a global item index by stepping over the user's sorted seen indexes.
+    The pool is never built. With the user's seen item indexes ``s_0 < s_1 <
+    ...``, ``u_k = s_k - k`` counts unseen items before ``s_k``, and the
+    ``r``-th unseen item has index ``r + #{k : u_k <= r}``. Both counts are
+    running totals over range-partitioned data, so a user with many rows
+    is spread over many tasks and the cost is a sort, not rows × items.
     """
+    from kinora.operators.common import attach_scalars, rank_within_key, running_totals
+
     idx = item_index(clean)
     total = idx.agg(F.count(F.lit(1)).alias("_m"))
-    seen = (
-        clean.select("user_id", "item_id").distinct().join(idx, "item_id")
-        .groupBy("user_id").agg(F.array_sort(F.collect_list("item_idx")).alias("_seen"))
-    )
-    from kinora.operators.common import attach_scalars
-
-    d = attach_scalars(draws.join(seen, "user_id", "left"), total)
-    d = d.withColumn("_seen", F.coalesce("_seen", F.array().cast("array<bigint>")))
-    d = d.withColumn("_pool", F.col("_m") - F.size("_seen")).where(F.col("_pool") > 0)
+    seen = clean.select("user_id", "item_id").distinct().join(idx, "item_id").select("user_id", "item_idx")
+    seen = rank_within_key(seen, "user_id", ["item_idx"], "_k").withColumn("_u", F.col("item_idx") - F.col("_k"))
+    n_seen = seen.groupBy("user_id").agg(F.count(F.lit(1)).alias("_ns"))
+    d = attach_scalars(draws.withColumn("_draw", F.monotonically_increasing_id()).join(n_seen, "user_id", "left"),
+                       total)
+    d = d.withColumn("_pool", F.col("_m") - F.coalesce("_ns", F.lit(0))).where(F.col("_pool") > 0)
     h = md5_int15(F.concat_ws("|", F.lit(str(seed)), F.col(key_col).cast("string"), F.lit(str(j))))
     d = d.withColumn("_r", F.pmod(h, F.col("_pool")))
-    d = d.withColumn(
-        "_x", F.aggregate("_seen", F.col("_r"), lambda acc, s: F.when(s <= acc, acc + 1).otherwise(acc))
-    )
-    picked = d.join(idx.select(F.col("item_idx").alias("_x"), F.col("item_id").alias(out_col)), "_x")
-    return picked.drop("_seen", "_pool", "_r", "_x", "_m")
+    from kinora.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(d.sparkSession)
+    d = d.checkpoint(eager=True)
+    marks = seen.select("user_id", F.col("_u").alias("_val"), F.lit(0).alias("_t"), F.lit(1.0).alias("_s"),
+                        F.lit(None).cast("long").alias("_draw"))
+    probes = d.select("user_id", F.col("_r").alias("_val"), F.lit(1).alias("_t"), F.lit(0.0).alias("_s"), "_draw")
+    merged = running_totals(marks.unionByName(probes), ["user_id", "_val", "_t"], ["_s"])
+    start = merged.groupBy("user_id").agg(F.min("_before__s").alias("_st"))
+    counted = merged.where(F.col("_t") == 1).join(start, "user_id").select(
+        "_draw", (F.col("_val") + F.col("_before__s") - F.col("_st")).cast("bigint").alias("_x"))
+    picked = d.join(counted, "_draw").join(idx.select(F.col("item_idx").alias("_x"), F.col("item_id").alias(out_col)),
+                                          "_x")
+    return picked.drop("_ns", "_pool", "_r", "_x", "_m", "_draw")
 
 
 def negative_samples(clean: DataFrame, seed: int = 42) -> DataFrame:
