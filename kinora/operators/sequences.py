@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kinora.functions.hashing import md5_int15, md5_rank_key
 from kinora.operators.behavior import ACTION_REWARDS
-from kinora.operators.common import global_index
+from kinora.operators.common import global_index, rank_within_key
 
 PAD_ID = -1
 
@@ -27,12 +27,14 @@ def time_split(clean: DataFrame, test_size: float = 0.2, min_rows: int = 3) -> D
     """Adds ``position`` (1-based in the user's order), ``n``, ``n_train`` and ``split``.
 
     A user's first ``round_half_even((1 - test_size)·n)`` rows train; users
-    with at most ``min_rows`` rows only train.
+    with at most ``min_rows`` rows only train. Positions come from a
+    range-partitioned running count and ``n`` from a partial aggregation, so a
+    user holding a large share of the log is spread over many tasks.
     """
     share = Decimal(str(1 - Decimal(str(test_size))))
-    w = user_order()
-    n = F.count(F.lit(1)).over(Window.partitionBy("user_id"))
-    out = clean.withColumn("position", F.row_number().over(w)).withColumn("n", n)
+    ranked = rank_within_key(clean, "user_id", ["ts", "seq"], "_k")
+    counts = clean.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+    out = ranked.withColumn("position", (F.col("_k") + 1).cast("int")).drop("_k").join(counts, "user_id")
     n_train = F.when(F.col("n") <= min_rows, F.col("n")).otherwise(
         F.bround(F.col("n").cast("decimal(20,0)") * F.lit(share), 0).cast("bigint")
     )
@@ -266,17 +268,20 @@ def unseen_filter(split: DataFrame) -> DataFrame:
 
 def activity_bands(counts: DataFrame, bands: dict[str, tuple[int, int]], quotas: dict[str, int],
                    seed: int = 42) -> DataFrame:
-    """Users picked per band by smallest md5 of ``'<seed>|user_id'`` (exact quotas, whole band if smaller)."""
+    """Users picked per band by smallest md5 of ``'<seed>|user_id'`` (exact quotas, whole band if smaller).
+
+    There are only a few bands, so the in-band rank is a range-partitioned
+    running count rather than a window per band.
+    """
     band = None
     for name, (lo, hi) in bands.items():
         cond = F.col("_cnt").between(lo, hi)
         band = F.when(cond, F.lit(name)) if band is None else band.when(cond, F.lit(name))
-    b = counts.withColumn("band", band).where(F.col("band").isNotNull())
+    b = counts.withColumn("band", band).where(F.col("band").isNotNull()).withColumn(
+        "_h", md5_rank_key("user_id", seed=seed))
     quota = F.create_map(*[x for k, v in quotas.items() for x in (F.lit(k), F.lit(v))])
-    w = Window.partitionBy("band").orderBy(md5_rank_key("user_id", seed=seed), "user_id")
-    return b.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= quota[F.col("band")]).select(
-        "user_id", "band"
-    )
+    ranked = rank_within_key(b, "band", ["_h", "user_id"], "_r")
+    return ranked.where(F.col("_r") < quota[F.col("band")]).select("user_id", "band")
 
 
 def popularity_next_item(split: DataFrame, k: int = 10) -> DataFrame:

@@ -63,11 +63,10 @@ def rating_kfold(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
 def holdout_range(spark: SparkSession, data_dir: str, start: int = 1, stop: int = 10,
                   max_test: int = 100000) -> DataFrame:
     """Each rater's rows at positions start..stop are test, up to ``max_test`` in input order."""
-    from pyspark.sql import Window
+    from kinora.operators.common import rank_within_key
 
     r = global_index(read_table(spark, data_dir, "public_ratings"), INPUT_ORDER, "_i")
-    pos = F.row_number().over(Window.partitionBy("user_id").orderBy("_i"))
-    r = r.withColumn("_p", pos).withColumn("_cand", F.col("_p").between(start, stop))
+    r = rank_within_key(r, "user_id", ["_i"], "_k").withColumn("_cand", (F.col("_k") + 1).between(start, stop))
     if max_test <= 0:
         return r.select("user_id", "movie_id", "rating", "ts", F.lit(False).alias("is_test"))
     cand = global_index(r.where("_cand").select("_i"), ["_i"], "_ci")

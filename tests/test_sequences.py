@@ -77,3 +77,32 @@ def test_off_policy_terms_example(spark):
     df = spark.createDataFrame([(0.1, 0.02, 1.0)], "p double, b double, ret double")
     r = off_policy_terms(df).first()
     assert r.w == pytest.approx(2.0) and r.lam == pytest.approx(3.874205, abs=1e-6)
+
+
+def test_negative_draws_equal_brute_force(spark, sf001):
+    import hashlib
+
+    from kinora.plans import behavior
+
+    neg = {r.seq: r.item_id for r in behavior.negative_samples(spark, sf001).where("label = 0").collect()}
+    clean = behavior.clean_log(spark, sf001).select("seq", "user_id", "item_id").collect()
+    items = sorted({r.item_id for r in clean})
+    seen = {}
+    for r in clean:
+        seen.setdefault(r.user_id, set()).add(r.item_id)
+    exp = {}
+    for r in clean:
+        pool = [i for i in items if i not in seen[r.user_id]]
+        if pool:
+            h = int(hashlib.md5(f"42|{r.seq}|0".encode()).hexdigest()[:15], 16)
+            exp[r.seq] = pool[h % len(pool)]
+    assert neg == exp
+
+
+def test_cohort_quotas_are_exact(spark, sf001):
+    from kinora.plans import behavior
+
+    out = behavior.cohort_sample(spark, sf001, quota_a=7, quota_b=3)
+    users = {(r.band, r.user_id) for r in out.select("band", "user_id").distinct().collect()}
+    assert sum(1 for b, _ in users if b == "A") == 7
+    assert sum(1 for b, _ in users if b == "B") <= 3
