@@ -103,13 +103,105 @@ def running_totals(df: DataFrame, order: list, value_cols: list[str], partitions
     return out.drop("_pid")
 
 
-def rank_within_key(df: DataFrame, key: str, order: list, out_col: str = "_k") -> DataFrame:
-    """0-based position of each row within its key in ``order``, skew-safe.
-
-    A global running count minus the key's first running count; the per-key
-    minimum is a partial aggregation, so a hot key is never one task.
+def keyed_running_totals(df: DataFrame, keys: list[str], order: list, value_cols: list[str],
+                         partitions: int | None = None) -> DataFrame:
+    """Adds ``_before_<c>``: the sum of ``c`` over earlier rows of the same key, in ``order``.
+
+    A segmented scan over range partitions: each partition scans its rows in
+    order, restarting at every new key. A key that continues from earlier
+    partitions receives a carry computed from a one-row-per-partition summary
+    (first key, last key, total of the last key), so a key holding a large
+    share of the data runs in many tasks and sums stay local to the key.
     """
-    t = running_totals(df.withColumn("_one", F.lit(1.0)), [key, *order], ["_one"])
-    start = t.groupBy(key).agg(F.min("_before__one").alias("_start"))
-    return t.join(start, key).withColumn(out_col, (F.col("_before__one") - F.col("_start")).cast("bigint")).drop(
-        "_one", "_before__one", "_start")
+    from kinora.session import ensure_checkpoint_dir
+
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    key_cols = [F.col(k) for k in keys]
+    s = (df.withColumn("_key", F.to_json(F.struct(*key_cols)))
+         .repartitionByRange(n, *key_cols, *order_cols).sortWithinPartitions(*key_cols, *order_cols)
+         .withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True))
+
+    def summarize(batches):
+        first = last = None
+        last_total = {c: 0.0 for c in value_cols}
+        pid = None
+        for pdf in batches:
+            if not len(pdf):
+                continue
+            pid = int(pdf["_pid"].iloc[0])
+            ks = pdf["_key"].to_numpy()
+            if first is None:
+                first = ks[0]
+            tail_key = ks[-1]
+            same = ks == tail_key
+            for c in value_cols:
+                vals = pdf[c].astype("float64").to_numpy()
+                if tail_key == last:
+                    last_total[c] += float(vals[same].sum())
+                else:
+                    last_total[c] = float(vals[same].sum())
+            last = tail_key
+        if pid is not None:
+            import pandas as pd
+
+            yield pd.DataFrame({"_pid": [pid], "_first": [first], "_last": [last],
+                                **{"_t_" + c: [last_total[c]] for c in value_cols}})
+
+    summary_schema = "_pid int, _first string, _last string, " + ", ".join(f"_t_{c} double" for c in value_cols)
+    rows = sorted(s.mapInPandas(summarize, summary_schema).collect(), key=lambda r: r["_pid"])
+    carries: dict[int, dict[str, float]] = {}
+    run_key, run = None, {c: 0.0 for c in value_cols}
+    for r in rows:
+        carry = {c: (run[c] if r["_first"] == run_key else 0.0) for c in value_cols}
+        carries[r["_pid"]] = carry
+        if r["_first"] == r["_last"]:
+            run = {c: carry[c] + r["_t_" + c] for c in value_cols}
+        else:
+            run = {c: r["_t_" + c] for c in value_cols}
+        run_key = r["_last"]
+    bc = spark.sparkContext.broadcast(carries)
+    schema = StructType(list(s.schema.fields) + [StructField("_before_" + c, DoubleType()) for c in value_cols])
+
+    def scan(batches):
+        prev_key, run_local = None, None
+        for pdf in batches:
+            if not len(pdf):
+                yield pdf.assign(**{"_before_" + c: pd_float() for c in value_cols})
+                continue
+            pid = int(pdf["_pid"].iloc[0])
+            if run_local is None:
+                run_local = dict(bc.value.get(pid, {c: 0.0 for c in value_cols}))
+                prev_key = pdf["_key"].iloc[0]
+            ks = pdf["_key"].to_numpy()
+            starts = np.empty(len(ks), dtype=bool)
+            starts[0] = True
+            starts[1:] = ks[1:] != ks[:-1]
+            seg = np.cumsum(starts) - 1
+            continues = ks[0] == prev_key
+            for c in value_cols:
+                vals = pdf[c].astype("float64").to_numpy()
+                excl = np.cumsum(vals) - vals
+                excl = excl - excl[np.flatnonzero(starts)][seg]
+                if continues:
+                    excl[seg == 0] += run_local[c]
+                run_local[c] = float(excl[-1] + vals[-1])
+                pdf["_before_" + c] = excl
+            prev_key = ks[-1]
+            yield pdf
+
+    return s.mapInPandas(scan, schema).drop("_pid", "_key")
+
+
+def pd_float():
+    import pandas as pd
+
+    return pd.Series([], dtype="float64")
+
+
+def rank_within_key(df: DataFrame, key: str, order: list, out_col: str = "_k") -> DataFrame:
+    """0-based position of each row within its key in ``order``; a hot key is spread over many tasks."""
+    t = keyed_running_totals(df.withColumn("_one", F.lit(1.0)), [key], order, ["_one"])
+    return t.withColumn(out_col, F.col("_before__one").cast("bigint")).drop("_one", "_before__one")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kinora.functions.hashing import md5_int15, md5_rank_key
 from kinora.operators.behavior import ACTION_REWARDS
-from kinora.operators.common import global_index, rank_within_key
+from kinora.operators.common import global_index, keyed_running_totals, rank_within_key
 
 PAD_ID = -1
 
@@ -44,12 +44,18 @@ def time_split(clean: DataFrame, test_size: float = 0.2, min_rows: int = 3) -> D
 
 
 def sessionize(clean: DataFrame, gap: int = 3600) -> DataFrame:
-    """``session`` numbers per user: a new session when the gap is strictly above ``gap`` seconds."""
-    w = user_order()
-    opens = F.coalesce((F.col("ts") - F.lag("ts").over(w)) > gap, F.lit(False)).cast("int")
-    return clean.withColumn("_open", opens).withColumn(
-        "session", F.sum("_open").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("int")
-    ).drop("_open")
+    """``session`` numbers per user: a new session when the gap is strictly above ``gap`` seconds.
+
+    The previous row comes from a join on (user, position - 1) and the
+    session number is a keyed running count, so no per-user window is needed.
+    """
+    pos = rank_within_key(clean, "user_id", ["ts", "seq"], "_pos")
+    prev = pos.select("user_id", (F.col("_pos") + 1).alias("_pos"), F.col("ts").alias("_prev_ts"))
+    j = pos.join(prev, ["user_id", "_pos"], "left")
+    j = j.withColumn("_open", F.coalesce((F.col("ts") - F.col("_prev_ts")) > gap, F.lit(False)).cast("double"))
+    scanned = keyed_running_totals(j, ["user_id"], ["_pos"], ["_open"])
+    return scanned.withColumn("session", (F.col("_before__open") + F.col("_open")).cast("int")).drop(
+        "_open", "_before__open", "_prev_ts", "_pos")
 
 
 def first_interactions(clean: DataFrame, keys=("user_id", "item_id", "btag"), extra: tuple = ()) -> DataFrame:
@@ -89,9 +95,29 @@ def history_snapshots(split: DataFrame, width: int = 10) -> DataFrame:
     ).select("user_id", padded_history("_items", width).alias("history"))
 
 
-def _state_column(w: Window, width: int) -> F.Column:
-    prev = F.collect_list("item_id").over(w.rowsBetween(-width, -1))
-    return F.concat(F.array_repeat(F.lit(PAD_ID).cast("bigint"), F.lit(width) - F.size(prev)), prev)
+def previous_items(rows: DataFrame, pos_col: str, width: int, pad=PAD_ID) -> DataFrame:
+    """Per (user, position): the ``width`` previous items, left-padded, and the previous row's ts.
+
+    Each row is copied to the ``width`` positions after it and the copies are
+    grouped on (user, position): a compound key that spreads evenly even for
+    a user with a large share of the rows, with at most ``width`` values per
+    group.
+    """
+    copies = rows.select("user_id", pos_col, "item_id", "ts", F.explode(F.sequence(F.lit(1), F.lit(width))).alias("_d"))
+    shifted = copies.select(
+        "user_id", (F.col(pos_col) + F.col("_d")).alias(pos_col), (F.lit(width) - F.col("_d")).alias("_slot"),
+        "item_id", F.when(F.col("_d") == 1, F.col("ts")).alias("_prev_ts"))
+    g = shifted.groupBy("user_id", pos_col).agg(
+        F.map_from_entries(F.collect_list(F.struct("_slot", "item_id"))).alias("_m"), F.max("_prev_ts").alias("_prev_ts"))
+    state = F.transform(F.sequence(F.lit(0), F.lit(width - 1)),
+                        lambda k: F.coalesce(F.col("_m")[k], F.lit(pad).cast("bigint")))
+    return g.select("user_id", pos_col, state.alias("state"), "_prev_ts")
+
+
+def _with_states(rows: DataFrame, pos_col: str, width: int) -> DataFrame:
+    st = previous_items(rows, pos_col, width)
+    pads = F.array_repeat(F.lit(PAD_ID).cast("bigint"), width)
+    return rows.join(st, ["user_id", pos_col], "left").withColumn("state", F.coalesce("state", pads))
 
 
 def eval_transitions(split: DataFrame, width: int = 10) -> DataFrame:
@@ -104,10 +130,9 @@ def eval_transitions(split: DataFrame, width: int = 10) -> DataFrame:
     rows = users.where(F.col("position") > F.col("n_train") - width)
     start = F.greatest(F.col("n_train") - width, F.lit(0))
     rows = rows.withColumn("step", (F.col("position") - start).cast("int"))
-    w = Window.partitionBy("user_id").orderBy("step")
-    return rows.select(
-        "user_id", "step",
-        _state_column(w, width).alias("state"),
+    t = _with_states(rows, "step", width)
+    return t.select(
+        "user_id", "step", "state",
         F.col("item_id").alias("action"),
         reward_column().alias("reward"),
         (F.col("position") == F.col("n")).cast("int").alias("done"),
@@ -120,33 +145,28 @@ def train_transitions(split: DataFrame, width: int = 10, gap: int = 3600, gamma:
 
     ``done`` is 1 on a user's last train row and on a row that opens a new
     session. ``ret`` is the discounted sum of rewards up to the segment's
-    ``done`` row, computed as a suffix sum of ``reward·gamma^(j-s)`` divided by
-    ``gamma^(i-s)`` where ``s`` is the segment's first step.
+    ``done`` row: with ``s`` the segment's first step, it is the segment's
+    remaining sum of ``reward·gamma^(j-s)`` divided by ``gamma^(i-s)``. Segment
+    numbers and sums are keyed running totals, so long users are split over
+    many tasks.
     """
-    train = split.where(F.col("split") == "train").withColumn("step", F.col("position").cast("int"))
-    w = Window.partitionBy("user_id").orderBy("step")
-    opens = F.coalesce((F.col("ts") - F.lag("ts").over(w)) > gap, F.lit(False))
-    t = train.select(
-        "user_id", "step", "item_id", "btag", "n_train",
-        _state_column(w, width).alias("state"),
-        opens.alias("_opens"),
-    ).where(F.col("step") >= 2)
-    t = t.withColumn("done", ((F.col("step") == F.col("n_train")) | F.col("_opens")).cast("int")).withColumn(
-        "reward", reward_column()
-    )
-    w2 = Window.partitionBy("user_id").orderBy("step")
-    t = t.withColumn(
-        "_seg", F.coalesce(F.sum("done").over(w2.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    )
-    wseg = Window.partitionBy("user_id", "_seg")
-    t = t.withColumn("_s0", F.min("step").over(wseg))
+    train = split.where(F.col("split") == "train").withColumn("step", F.col("position").cast("int")).select(
+        "user_id", "step", "item_id", "btag", "ts", "n_train")
+    t = _with_states(train, "step", width).where(F.col("step") >= 2)
+    opens = F.coalesce((F.col("ts") - F.col("_prev_ts")) > gap, F.lit(False))
+    t = t.withColumn("done", ((F.col("step") == F.col("n_train")) | opens).cast("int")).withColumn(
+        "reward", reward_column()).withColumn("_done", F.col("done").cast("double"))
+    t = keyed_running_totals(t, ["user_id"], ["step"], ["_done"]).withColumn("_seg", F.col("_before__done"))
+    seg_start = t.groupBy("user_id", "_seg").agg(F.min("step").alias("_s0"))
+    t = t.join(seg_start, ["user_id", "_seg"])
     disc = F.pow(F.lit(gamma), (F.col("step") - F.col("_s0")).cast("double"))
-    suffix = F.sum(F.col("reward") * disc).over(
-        wseg.orderBy("step").rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    )
+    t = t.withColumn("_v", F.col("reward") * disc)
+    t = keyed_running_totals(t, ["user_id", "_seg"], ["step"], ["_v"])
+    totals = t.groupBy("user_id", "_seg").agg(F.sum("_v").alias("_tot"))
+    t = t.join(totals, ["user_id", "_seg"])
     return t.select(
         "user_id", "step", "state", F.col("item_id").alias("action"), "reward", "done",
-        (suffix / disc).alias("ret"),
+        ((F.col("_tot") - F.col("_before__v")) / disc).alias("ret"),
     )
 
 
@@ -208,10 +228,9 @@ def negative_samples(clean: DataFrame, seed: int = 42) -> DataFrame:
 def negative_transitions(transitions: DataFrame, clean: DataFrame, min_transitions: int = 3,
                          seed: int = 42) -> DataFrame:
     """Originals plus negative copies of the last ``floor(n/2)`` transitions of users with more than 3."""
-    n = F.count(F.lit(1)).over(Window.partitionBy("user_id"))
-    rank_desc = F.row_number().over(Window.partitionBy("user_id").orderBy(F.col("step").desc()))
-    t = transitions.withColumn("_n", n).withColumn("_rd", rank_desc)
-    late = t.where((F.col("_n") > min_transitions) & (F.col("_rd") <= F.floor(F.col("_n") / 2)))
+    per_user = transitions.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"), F.max("step").alias("_last"))
+    t = transitions.join(per_user, "user_id")
+    late = t.where((F.col("_n") > min_transitions) & (F.col("step") > F.col("_last") - F.floor(F.col("_n") / 2)))
     draws = late.withColumn("_k", F.concat_ws(":", F.col("user_id").cast("string"), F.col("step").cast("string")))
     neg = draw_unseen(draws, clean, "_k", seed=seed).select(
         "user_id", "step", F.lit(True).alias("is_negative"), "state",
