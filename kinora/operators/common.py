@@ -192,7 +192,8 @@ def keyed_running_totals(df: DataFrame, keys: list[str], order: list, value_cols
             prev_key = ks[-1]
             yield pdf
 
-    return s.mapInPandas(scan, schema).drop("_pid", "_key")
+    # Materialized once, so later uses of the result read it instead of rescanning.
+    return s.mapInPandas(scan, schema).drop("_pid", "_key").checkpoint(eager=True)
 
 
 def pd_float():

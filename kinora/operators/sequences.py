@@ -46,16 +46,17 @@ def time_split(clean: DataFrame, test_size: float = 0.2, min_rows: int = 3) -> D
 def sessionize(clean: DataFrame, gap: int = 3600) -> DataFrame:
     """``session`` numbers per user: a new session when the gap is strictly above ``gap`` seconds.
 
-    The previous row comes from a join on (user, position - 1) and the
-    session number is a keyed running count, so no per-user window is needed.
+    Positions come from a range-partitioned rank, the previous row from a
+    join on (user, position - 1), and the session number from a blocked
+    running count, so no window partition holds a whole user.
     """
-    pos = rank_within_key(clean, "user_id", ["ts", "seq"], "_pos")
+    pos = rank_within_key(clean, "user_id", ["ts", "seq"], "_pos").withColumn("_pos", F.col("_pos") + 1)
     prev = pos.select("user_id", (F.col("_pos") + 1).alias("_pos"), F.col("ts").alias("_prev_ts"))
     j = pos.join(prev, ["user_id", "_pos"], "left")
-    j = j.withColumn("_open", F.coalesce((F.col("ts") - F.col("_prev_ts")) > gap, F.lit(False)).cast("double"))
-    scanned = keyed_running_totals(j, ["user_id"], ["_pos"], ["_open"])
-    return scanned.withColumn("session", (F.col("_before__open") + F.col("_open")).cast("int")).drop(
-        "_open", "_before__open", "_prev_ts", "_pos")
+    j = j.withColumn("_open", F.coalesce((F.col("ts") - F.col("_prev_ts")) > gap, F.lit(False)).cast("int"))
+    scanned = blocked_prefix_sum(j, ["user_id"], "_pos", "_open", "_before_open")
+    return scanned.withColumn("session", (F.col("_before_open") + F.col("_open")).cast("int")).drop(
+        "_open", "_before_open", "_prev_ts", "_pos")
 
 
 def first_interactions(clean: DataFrame, keys=("user_id", "item_id", "btag"), extra: tuple = ()) -> DataFrame:
@@ -95,23 +96,42 @@ def history_snapshots(split: DataFrame, width: int = 10) -> DataFrame:
     ).select("user_id", padded_history("_items", width).alias("history"))
 
 
-def previous_items(rows: DataFrame, pos_col: str, width: int, pad=PAD_ID) -> DataFrame:
+def previous_items(rows: DataFrame, pos_col: str, width: int, pad=PAD_ID, block: int = 4096) -> DataFrame:
     """Per (user, position): the ``width`` previous items, left-padded, and the previous row's ts.
 
-    Each row is copied to the ``width`` positions after it and the copies are
-    grouped on (user, position): a compound key that spreads evenly even for
-    a user with a large share of the rows, with at most ``width`` values per
-    group.
+    A sliding window partitioned by (user, position block) rather than by
+    user: the last ``width`` rows of each block are copied into the next
+    block as a halo, so every frame is complete while no window partition
+    holds more than ``block + width`` rows, however many rows one user has.
     """
-    copies = rows.select("user_id", pos_col, "item_id", "ts", F.explode(F.sequence(F.lit(1), F.lit(width))).alias("_d"))
-    shifted = copies.select(
-        "user_id", (F.col(pos_col) + F.col("_d")).alias(pos_col), (F.lit(width) - F.col("_d")).alias("_slot"),
-        "item_id", F.when(F.col("_d") == 1, F.col("ts")).alias("_prev_ts"))
-    g = shifted.groupBy("user_id", pos_col).agg(
-        F.map_from_entries(F.collect_list(F.struct("_slot", "item_id"))).alias("_m"), F.max("_prev_ts").alias("_prev_ts"))
-    state = F.transform(F.sequence(F.lit(0), F.lit(width - 1)),
-                        lambda k: F.coalesce(F.col("_m")[k], F.lit(pad).cast("bigint")))
-    return g.select("user_id", pos_col, state.alias("state"), "_prev_ts")
+    base = rows.select("user_id", pos_col, "item_id", "ts").withColumn(
+        "_blk", F.floor((F.col(pos_col) - 1) / block)).withColumn("_halo", F.lit(False))
+    halo = base.where((F.col(pos_col) - 1) % block >= block - width).withColumn(
+        "_blk", F.col("_blk") + 1).withColumn("_halo", F.lit(True))
+    w = Window.partitionBy("user_id", "_blk").orderBy(pos_col)
+    prev = F.collect_list("item_id").over(w.rowsBetween(-width, -1))
+    state = F.concat(F.array_repeat(F.lit(pad).cast("bigint"), F.lit(width) - F.size(prev)), prev)
+    return base.unionByName(halo).select(
+        "user_id", pos_col, "_halo", state.alias("state"), F.lag("ts").over(w).alias("_prev_ts")
+    ).where(~F.col("_halo")).drop("_halo")
+
+
+def blocked_prefix_sum(df: DataFrame, keys: list[str], pos_col: str, value_col: str, out_col: str,
+                       block: int = 4096) -> DataFrame:
+    """Exclusive running sum of ``value_col`` within ``keys`` by a dense 1-based ``pos_col``.
+
+    Two levels of windows: a running sum inside (keys, position block), plus
+    the cumulative total of the key's earlier blocks (one row per block).
+    No window partition holds more than ``block`` rows of one key.
+    """
+    b = df.withColumn("_blk", F.floor((F.col(pos_col) - 1) / block))
+    local = F.coalesce(F.sum(value_col).over(
+        Window.partitionBy(*keys, "_blk").orderBy(pos_col).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    tot = b.groupBy(*keys, "_blk").agg(F.sum(value_col).alias("_bt"))
+    off = tot.select(*keys, "_blk", F.coalesce(F.sum("_bt").over(
+        Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
+    return b.withColumn("_loc", local).join(off, [*keys, "_blk"]).withColumn(
+        out_col, F.col("_loc") + F.col("_off")).drop("_blk", "_loc", "_off")
 
 
 def _with_states(rows: DataFrame, pos_col: str, width: int) -> DataFrame:
@@ -147,27 +167,30 @@ def train_transitions(split: DataFrame, width: int = 10, gap: int = 3600, gamma:
     session. ``ret`` is the discounted sum of rewards up to the segment's
     ``done`` row: with ``s`` the segment's first step, it is the segment's
     remaining sum of ``reward·gamma^(j-s)`` divided by ``gamma^(i-s)``. Segment
-    numbers and sums are keyed running totals, so long users are split over
-    many tasks.
+    numbers and sums are keyed running totals over a narrow (user, step)
+    table, so long users are split over many tasks; the item states are
+    joined on at the end.
     """
     train = split.where(F.col("split") == "train").withColumn("step", F.col("position").cast("int")).select(
         "user_id", "step", "item_id", "btag", "ts", "n_train")
-    t = _with_states(train, "step", width).where(F.col("step") >= 2)
+    prev = train.select("user_id", (F.col("step") + 1).alias("step"), F.col("ts").alias("_prev_ts"))
+    t = train.join(prev, ["user_id", "step"], "left").where(F.col("step") >= 2)
     opens = F.coalesce((F.col("ts") - F.col("_prev_ts")) > gap, F.lit(False))
-    t = t.withColumn("done", ((F.col("step") == F.col("n_train")) | opens).cast("int")).withColumn(
-        "reward", reward_column()).withColumn("_done", F.col("done").cast("double"))
-    t = keyed_running_totals(t, ["user_id"], ["step"], ["_done"]).withColumn("_seg", F.col("_before__done"))
-    seg_start = t.groupBy("user_id", "_seg").agg(F.min("step").alias("_s0"))
-    t = t.join(seg_start, ["user_id", "_seg"])
+    t = t.select("user_id", "step", ((F.col("step") == F.col("n_train")) | opens).cast("int").alias("done"),
+                 reward_column().alias("reward"))
+    seg = blocked_prefix_sum(t, ["user_id"], "step", "done", "_seg")
+    seg_start = seg.groupBy("user_id", "_seg").agg(F.min("step").alias("_s0"))
+    seg = seg.join(seg_start, ["user_id", "_seg"])
     disc = F.pow(F.lit(gamma), (F.col("step") - F.col("_s0")).cast("double"))
-    t = t.withColumn("_v", F.col("reward") * disc)
-    t = keyed_running_totals(t, ["user_id", "_seg"], ["step"], ["_v"])
-    totals = t.groupBy("user_id", "_seg").agg(F.sum("_v").alias("_tot"))
-    t = t.join(totals, ["user_id", "_seg"])
-    return t.select(
-        "user_id", "step", "state", F.col("item_id").alias("action"), "reward", "done",
-        ((F.col("_tot") - F.col("_before__v")) / disc).alias("ret"),
-    )
+    seg = seg.withColumn("_v", F.col("reward") * disc).withColumn("_sp", F.col("step") - F.col("_s0") + 1)
+    v = blocked_prefix_sum(seg, ["user_id", "_seg"], "_sp", "_v", "_before__v")
+    totals = v.groupBy("user_id", "_seg").agg(F.sum("_v").alias("_tot"))
+    ret = v.join(totals, ["user_id", "_seg"]).select(
+        "user_id", "step", "done", "reward", ((F.col("_tot") - F.col("_before__v")) / disc).alias("ret"))
+    states = previous_items(train, "step", width).drop("_prev_ts")
+    items = train.select("user_id", "step", F.col("item_id").alias("action"))
+    return ret.join(items, ["user_id", "step"]).join(states, ["user_id", "step"]).select(
+        "user_id", "step", "state", "action", "reward", "done", "ret")
 
 
 def item_index(clean: DataFrame) -> DataFrame:
@@ -177,50 +200,45 @@ def item_index(clean: DataFrame) -> DataFrame:
 
 def draw_unseen(draws: DataFrame, clean: DataFrame, key_col: str, j: int = 0, seed: int = 42,
                 out_col: str = "neg_item") -> DataFrame:
-    """For each draw row (with ``user_id`` and a text ``key_col``) an item the user never has.
-
-    The pool is the clean log's distinct items the user lacks, ascending; the
-    pick is ``pool[h mod |pool|]`` with ``h`` from md5 of ``'<seed>|key|j'``.
-    The pool is never built. With the user's seen item indexes ``s_0 < s_1 <
-    ...``, ``u_k = s_k - k`` counts unseen items before ``s_k``, and the
-    ``r``-th unseen item has index ``r + #{k : u_k <= r}``. Both counts are
-    running totals over range-partitioned data, so a user with many rows
-    is spread over many tasks and the cost is a sort, not rows × items.
+    """For each draw (``user_id`` and a unique text ``key_col``) an item the user never has.
+
+    Returns ``(user_id, key_col, out_col)``. The pool is the clean log's
+    distinct items the user lacks, ascending; the pick is
+    ``pool[h mod |pool|]`` with ``h`` from md5 of ``'<seed>|key|j'``. The pool
+    is never built. With the user's seen item indexes ``s_0 < s_1 < ...``,
+    ``u_k = s_k - k`` counts unseen items before ``s_k``, and the ``r``-th
+    unseen item has index ``r + #{k : u_k <= r}``. Both counts are keyed
+    running totals over range partitions, so a user with many rows is spread
+    over many tasks and the cost is a sort, not rows × items.
     """
-    from kinora.operators.common import attach_scalars, rank_within_key, running_totals
+    from kinora.operators.common import attach_scalars
 
     idx = item_index(clean)
     total = idx.agg(F.count(F.lit(1)).alias("_m"))
     seen = clean.select("user_id", "item_id").distinct().join(idx, "item_id").select("user_id", "item_idx")
     seen = rank_within_key(seen, "user_id", ["item_idx"], "_k").withColumn("_u", F.col("item_idx") - F.col("_k"))
     n_seen = seen.groupBy("user_id").agg(F.count(F.lit(1)).alias("_ns"))
-    d = attach_scalars(draws.withColumn("_draw", F.monotonically_increasing_id()).join(n_seen, "user_id", "left"),
-                       total)
+    d = attach_scalars(draws.select("user_id", F.col(key_col).cast("string").alias("_draw")).join(
+        n_seen, "user_id", "left"), total)
     d = d.withColumn("_pool", F.col("_m") - F.coalesce("_ns", F.lit(0))).where(F.col("_pool") > 0)
-    h = md5_int15(F.concat_ws("|", F.lit(str(seed)), F.col(key_col).cast("string"), F.lit(str(j))))
-    d = d.withColumn("_r", F.pmod(h, F.col("_pool")))
-    from kinora.session import ensure_checkpoint_dir
-
-    ensure_checkpoint_dir(d.sparkSession)
-    d = d.checkpoint(eager=True)
+    h = md5_int15(F.concat_ws("|", F.lit(str(seed)), F.col("_draw"), F.lit(str(j))))
+    d = d.select("user_id", "_draw", F.pmod(h, F.col("_pool")).alias("_r"))
     marks = seen.select("user_id", F.col("_u").alias("_val"), F.lit(0).alias("_t"), F.lit(1.0).alias("_s"),
-                        F.lit(None).cast("long").alias("_draw"))
+                        F.lit(None).cast("string").alias("_draw"))
     probes = d.select("user_id", F.col("_r").alias("_val"), F.lit(1).alias("_t"), F.lit(0.0).alias("_s"), "_draw")
-    merged = running_totals(marks.unionByName(probes), ["user_id", "_val", "_t"], ["_s"])
-    start = merged.groupBy("user_id").agg(F.min("_before__s").alias("_st"))
-    counted = merged.where(F.col("_t") == 1).join(start, "user_id").select(
-        "_draw", (F.col("_val") + F.col("_before__s") - F.col("_st")).cast("bigint").alias("_x"))
-    picked = d.join(counted, "_draw").join(idx.select(F.col("item_idx").alias("_x"), F.col("item_id").alias(out_col)),
-                                          "_x")
-    return picked.drop("_ns", "_pool", "_r", "_x", "_m", "_draw")
+    merged = keyed_running_totals(marks.unionByName(probes), ["user_id"], ["_val", "_t"], ["_s"])
+    picked = merged.where(F.col("_t") == 1).select(
+        "user_id", "_draw", (F.col("_val") + F.col("_before__s")).cast("bigint").alias("_x"))
+    return picked.join(idx.select(F.col("item_idx").alias("_x"), F.col("item_id").alias(out_col)), "_x").select(
+        "user_id", F.col("_draw").alias(key_col), out_col)
 
 
 def negative_samples(clean: DataFrame, seed: int = 42) -> DataFrame:
     """Positives (label 1) and one unseen-item negative per positive (label 0), keyed by ``seq``."""
     pos = clean.select("seq", "user_id", "item_id")
-    draws = pos.select("seq", "user_id", F.col("seq").cast("string").alias("_k"))
+    draws = pos.select("user_id", F.col("seq").cast("string").alias("_k"))
     neg = draw_unseen(draws, clean, "_k", seed=seed).select(
-        "seq", "user_id", F.col("neg_item").alias("item_id"), F.lit(0).alias("label")
+        F.col("_k").cast("bigint").alias("seq"), "user_id", F.col("neg_item").alias("item_id"), F.lit(0).alias("label")
     )
     return pos.withColumn("label", F.lit(1)).unionByName(neg)
 
@@ -231,8 +249,9 @@ def negative_transitions(transitions: DataFrame, clean: DataFrame, min_transitio
     per_user = transitions.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"), F.max("step").alias("_last"))
     t = transitions.join(per_user, "user_id")
     late = t.where((F.col("_n") > min_transitions) & (F.col("step") > F.col("_last") - F.floor(F.col("_n") / 2)))
-    draws = late.withColumn("_k", F.concat_ws(":", F.col("user_id").cast("string"), F.col("step").cast("string")))
-    neg = draw_unseen(draws, clean, "_k", seed=seed).select(
+    late = late.withColumn("_k", F.concat_ws(":", F.col("user_id").cast("string"), F.col("step").cast("string")))
+    drawn = draw_unseen(late.select("user_id", "_k"), clean, "_k", seed=seed)
+    neg = late.join(drawn, ["user_id", "_k"]).select(
         "user_id", "step", F.lit(True).alias("is_negative"), "state",
         F.col("neg_item").alias("action"), F.lit(0.0).alias("reward"), "done",
     )
