@@ -242,3 +242,27 @@ def off_policy_weights(spark: SparkSession, data_dir: str, k: int = 10, clip: fl
     tr = S.train_transitions(split).select("user_id", "step", F.col("action").alias("item_id"), "ret")
     logged = tr.join(p, ["user_id", "item_id"]).join(b, "item_id")
     return off_policy_objective(off_policy_terms(logged, k, clip), ["user_id"])
+
+
+def q_targets(spark: SparkSession, data_dir: str, k: int = 10, gamma: float = 0.99, lam: float = 0.75) -> DataFrame:
+    """Twin-critic targets for the train transitions.
+
+    Two behaviour models fitted with different seeds act as the critics; each
+    user's candidate actions are the first model's top ``k`` items, scored by
+    both.
+    """
+    from kinora.operators import factorization as MF
+    from kinora.operators.policy import q_targets as targets
+    from kinora.plans.ratings import RECALL_MODEL
+
+    clean = clean_log(spark, data_dir)
+    scores = B.implicit_ratings(B.action_counts(clean, ["user_id", "item_id"]), ["user_id", "item_id"])
+    rank, iters, reg = RECALL_MODEL
+    m1 = MF.fit_als(scores, rank, iters, reg, seed=1, item_col="item_id", rating_col="score")
+    m2 = MF.fit_als(scores, rank, iters, reg, seed=2, item_col="item_id", rating_col="score")
+    cand = MF.recommend_for_users(m1, k, item_out="movie_id").select("user_id", "movie_id", F.col("score").alias("q1"))
+    q2 = MF.score_pairs_from_factors(cand.select("user_id", "movie_id"), m2.userFactors, m2.itemFactors)
+    cand = cand.join(q2.withColumnRenamed("score", "q2"), ["user_id", "movie_id"]).select(
+        "user_id", F.col("movie_id").alias("action"), "q1", F.coalesce("q2", F.lit(0.0)).alias("q2"))
+    tr = rl_transition_build(spark, data_dir).select("user_id", "step", "action", "reward", "done")
+    return targets(tr, cand, gamma, lam)

@@ -193,3 +193,40 @@ def chat_request_answers(spark: SparkSession, data_dir: str) -> DataFrame:
         "conv_id", "turn", "status", F.lit(None).cast("int").alias("rank"), F.lit(None).cast("bigint").alias("movie_id"),
         F.lit(None).cast("string").alias("title"))
     return ok.unionByName(bad)
+
+
+def training_log(spark: SparkSession, data_dir: str, folds: int = 3, batches: int = 8, k: int = 10) -> DataFrame:
+    """A per-epoch, per-batch evaluation log of factor models over the external ratings.
+
+    Epoch ``e`` fits on every contiguous fold but ``e`` and evaluates on fold
+    ``e``: squared-error loss on the held-out ratings, and hits and NDCG@k of
+    each user's held-out films; users are grouped into hashed batches.
+    """
+    r = rating_kfold(spark, data_dir, folds).where(F.col("rating").isNotNull())
+    logs = []
+    rank, iters, reg = EVAL_MODEL
+    for e in range(1, folds + 1):
+        train = r.where(F.col("fold") != e)
+        test = r.where(F.col("fold") == e)
+        model = MF.fit_als(train, rank, iters, reg)
+        pred = model.transform(test.select(F.col("user_id").cast("int").alias("user"),
+                                           F.col("movie_id").cast("int").alias("item"), "rating"))
+        loss = pred.groupBy(F.col("user").cast("bigint").alias("user_id")).agg(
+            F.avg((F.col("prediction") - F.col("rating")) ** 2).alias("mse_loss"))
+        recs = MF.recommend_for_users(model, k, test.select("user_id").distinct())
+        ranking = MF.ndcg_hits(recs, test)
+        per_user = test.select("user_id").distinct().join(loss, "user_id", "left").join(ranking, "user_id", "left")
+        logs.append(per_user.select(F.lit(e).alias("epoch"), F.pmod(F.xxhash64("user_id"), F.lit(batches)).alias("batch"),
+                                    F.coalesce("hits", F.lit(0)).alias("hits"), "mse_loss", "ndcg"))
+    out = logs[0]
+    for extra in logs[1:]:
+        out = out.unionByName(extra)
+    return out.groupBy("epoch", "batch").agg(F.sum("hits").alias("hits"), F.avg("mse_loss").alias("mse_loss"),
+                                            F.avg("ndcg").alias("ndcg"))
+
+
+def metric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per epoch: summed hits and averaged losses and NDCG of the training log, nulls skipped."""
+    from kinora.operators.policy import summarize_metrics
+
+    return summarize_metrics(training_log(spark, data_dir), ["epoch"])

@@ -106,3 +106,21 @@ def test_cohort_quotas_are_exact(spark, sf001):
     users = {(r.band, r.user_id) for r in out.select("band", "user_id").distinct().collect()}
     assert sum(1 for b, _ in users if b == "A") == 7
     assert sum(1 for b, _ in users if b == "B") <= 3
+
+
+def test_q_target_example(spark):
+    from kinora.operators.policy import q_targets
+
+    t = spark.createDataFrame([(1, 2, 7, 1.0, 0)], "user_id long, step int, action long, reward double, done int")
+    c = spark.createDataFrame([(1, 10, 1.0, 3.0), (1, 11, 2.0, 2.0)], "user_id long, action long, q1 double, q2 double")
+    r = q_targets(t, c).first()
+    assert r.target == pytest.approx(2.98) and r.greedy_action == 11
+
+
+def test_metric_summary_skips_nulls(spark):
+    from kinora.operators.policy import summarize_metrics
+
+    log = spark.createDataFrame([(1, 2, 0.5, None), (1, 3, None, 0.2), (2, 1, 1.0, 0.4)],
+                                "epoch int, hits long, mse_loss double, ndcg double")
+    got = {r.epoch: (r.hits, r.mse_loss, r.ndcg) for r in summarize_metrics(log, ["epoch"]).collect()}
+    assert got == {1: (5, 0.5, 0.2), 2: (1, 1.0, 0.4)}
