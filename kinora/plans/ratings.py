@@ -15,8 +15,11 @@ from kinora.session import work_path
 from kinora.sources import files
 from kinora.sources.tables import read_table
 
-INPUT_ORDER = [F.col("ts").asc_nulls_first(), F.col("user_id").asc_nulls_first(),
-               F.col("movie_id").asc_nulls_first(), F.col("rating").asc_nulls_first()]
+def input_order() -> list:
+    """The dump's input order: ts, user_id, movie_id, rating, nulls first."""
+    return [F.col(c).asc_nulls_first() for c in ("ts", "user_id", "movie_id", "rating")]
+
+
 # (rank, iterations, regularization) of each model.
 MERGED_MODEL = (10, 5, 0.01)
 REPORT_MODEL = (12, 20, 0.01)
@@ -54,7 +57,7 @@ def merged_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_kfold(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Five contiguous, disjoint folds of the external ratings in input order."""
     r = read_table(spark, data_dir, "public_ratings")
-    idx = global_index(r, INPUT_ORDER, "_i")
+    idx = global_index(r, input_order(), "_i")
     n = r.agg(F.count(F.lit(1)).alias("_n"))
     return attach_scalars(idx, n).select(
         "user_id", "movie_id", "rating", "ts", (F.floor(F.col("_i") * k / F.col("_n")) + 1).cast("int").alias("fold"))
@@ -65,7 +68,7 @@ def holdout_range(spark: SparkSession, data_dir: str, start: int = 1, stop: int
     """Each rater's rows at positions start..stop are test, up to ``max_test`` in input order."""
     from kinora.operators.common import rank_within_key
 
-    r = global_index(read_table(spark, data_dir, "public_ratings"), INPUT_ORDER, "_i")
+    r = global_index(read_table(spark, data_dir, "public_ratings"), input_order(), "_i")
     r = rank_within_key(r, "user_id", ["_i"], "_k").withColumn("_cand", (F.col("_k") + 1).between(start, stop))
     if max_test <= 0:
         return r.select("user_id", "movie_id", "rating", "ts", F.lit(False).alias("is_test"))
