@@ -23,6 +23,14 @@ MASKED_EMAILS_SQL = """
 SELECT user_id, substr(mail, 1, 3) || '***' || substr(mail, CAST(floor(length(mail) / 2) AS INTEGER) + 1) AS masked
 FROM accounts
 """
+REGION_PATHS_SQL = """
+WITH RECURSIVE walk(code, depth, path, top_code) AS (
+  SELECT code, 1, name, code FROM districts WHERE parent IS NULL
+  UNION ALL
+  SELECT d.code, w.depth + 1, w.path || '-' || d.name, w.top_code FROM districts d JOIN walk w ON d.parent = w.code
+)
+SELECT d.code, CAST(w.depth AS INTEGER) AS depth, w.path, w.top_code FROM districts d LEFT JOIN walk w USING (code)
+"""
 REGION_CHILDREN_SQL = "SELECT parent AS parent_code, code, name FROM districts WHERE parent IS NOT NULL"
 
 

@@ -49,6 +49,43 @@ WITH clean AS ({CLEAN_BEHAVIOR_SQL})
 SELECT user_id, item_id, btag, arg_min(ts, (ts, seq)) AS ts, arg_min(seq, (ts, seq)) AS seq
 FROM clean GROUP BY user_id, item_id, btag
 """
+TIME_SPLIT_SQL = f"""
+WITH clean AS ({CLEAN_BEHAVIOR_SQL}),
+o AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY ts, seq) AS position,
+             count(*) OVER (PARTITION BY user_id) AS n FROM clean)
+SELECT seq, user_id, item_id, btag, ts, CAST(position AS INTEGER) AS position,
+       CASE WHEN position <= CASE WHEN n <= 3 THEN n ELSE round_even(0.8 * n, 0) END THEN 'train' ELSE 'test' END AS split
+FROM o
+"""
+UNSEEN_FILTER_SQL = f"""
+WITH s AS ({TIME_SPLIT_SQL})
+SELECT seq, user_id, item_id, ts FROM s t WHERE split = 'test'
+  AND user_id IN (SELECT user_id FROM s WHERE split = 'train')
+  AND item_id IN (SELECT item_id FROM s WHERE split = 'train')
+"""
+ITEM_VOCABULARY_SQL = f"""
+WITH s AS ({TIME_SPLIT_SQL}),
+c AS (SELECT item_id, count(*) AS train_count FROM s WHERE split = 'train' GROUP BY item_id),
+v AS (SELECT item_id, row_number() OVER (ORDER BY train_count DESC, item_id) - 1 AS code, train_count FROM c)
+SELECT i.item_id, coalesce(v.code, (SELECT count(*) FROM c)) AS code, coalesce(v.train_count, 0) AS train_count
+FROM (SELECT DISTINCT item_id FROM s) i LEFT JOIN v USING (item_id)
+"""
+USER_SEQUENCES_SQL = f"""
+WITH clean AS ({CLEAN_BEHAVIOR_SQL})
+SELECT user_id, list(item_id ORDER BY ts, seq) AS items, list(btag ORDER BY ts, seq) AS actions,
+       CAST(count(*) AS INTEGER) AS n
+FROM clean GROUP BY user_id
+"""
+COLUMN_CARDINALITIES_SQL = """
+SELECT 'seq' AS "column", count(*) AS rows, count(DISTINCT seq) + max(CASE WHEN seq IS NULL THEN 1 ELSE 0 END) AS "distinct" FROM shop_behavior
+UNION ALL SELECT 'user_id', count(*), count(DISTINCT user_id) + max(CASE WHEN user_id IS NULL THEN 1 ELSE 0 END) FROM shop_behavior
+UNION ALL SELECT 'item_id', count(*), count(DISTINCT item_id) + max(CASE WHEN item_id IS NULL THEN 1 ELSE 0 END) FROM shop_behavior
+UNION ALL SELECT 'cate_id', count(*), count(DISTINCT cate_id) + max(CASE WHEN cate_id IS NULL THEN 1 ELSE 0 END) FROM shop_behavior
+UNION ALL SELECT 'brand_id', count(*), count(DISTINCT brand_id) + max(CASE WHEN brand_id IS NULL THEN 1 ELSE 0 END) FROM shop_behavior
+UNION ALL SELECT 'shop_id', count(*), count(DISTINCT shop_id) + max(CASE WHEN shop_id IS NULL THEN 1 ELSE 0 END) FROM shop_behavior
+UNION ALL SELECT 'btag', count(*), count(DISTINCT btag) + max(CASE WHEN btag IS NULL THEN 1 ELSE 0 END) FROM shop_behavior
+UNION ALL SELECT 'ts', count(*), count(DISTINCT ts) + max(CASE WHEN ts IS NULL THEN 1 ELSE 0 END) FROM shop_behavior
+"""
 NULL_PROFILE_SQL = """
 WITH t AS (SELECT * FROM shop_behavior), n AS (SELECT count(*) AS rows,
   count(*) FILTER (WHERE seq IS NOT NULL AND user_id IS NOT NULL AND item_id IS NOT NULL AND cate_id IS NOT NULL

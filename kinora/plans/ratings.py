@@ -20,6 +20,23 @@ def input_order() -> list:
     return [F.col(c).asc_nulls_first() for c in ("ts", "user_id", "movie_id", "rating")]
 
 
+MERGED_RATINGS_SQL = """
+WITH e AS (SELECT * EXCLUDE (action), lower(trim(action)) AS action FROM (SELECT DISTINCT ON (event_id) * FROM site_events)),
+l AS (SELECT user_id, movie_id, CAST(arg_max(rating, (ts, event_id)) AS DOUBLE) AS rating FROM e
+      WHERE action = 'rate' AND user_id IS NOT NULL AND rating BETWEEN 1 AND 5
+        AND movie_id IN (SELECT movie_id FROM movies) GROUP BY user_id, movie_id),
+off AS (SELECT coalesce(max(user_id), 0) AS o FROM l)
+SELECT user_id, movie_id, rating, 'local' AS source FROM l
+UNION ALL
+SELECT user_id + (SELECT o FROM off), movie_id, rating, 'external' FROM public_ratings WHERE rating IS NOT NULL
+"""
+RATING_KFOLD_SQL = """
+SELECT user_id, movie_id, rating, ts,
+       CAST(floor((row_number() OVER (ORDER BY ts NULLS FIRST, user_id NULLS FIRST, movie_id NULLS FIRST,
+                                      rating NULLS FIRST) - 1) * 5 / count(*) OVER ()) + 1 AS INTEGER) AS fold
+FROM public_ratings
+"""
+
 # (rank, iterations, regularization) of each model.
 MERGED_MODEL = (10, 5, 0.01)
 REPORT_MODEL = (12, 20, 0.01)

@@ -15,6 +15,64 @@ from kinora.plans import content
 from kinora.sources.tables import read_table
 
 
+EVENTS_SQL = "SELECT * EXCLUDE (action), lower(trim(action)) AS action FROM (SELECT DISTINCT ON (event_id) * FROM site_events)"
+CURRENT_RATINGS_SQL = f"""
+WITH e AS ({EVENTS_SQL}),
+r AS (SELECT user_id, movie_id, rating, ts, event_id FROM e
+      WHERE action = 'rate' AND user_id IS NOT NULL AND rating BETWEEN 1 AND 5
+        AND movie_id IN (SELECT movie_id FROM movies)),
+o AS (SELECT *, lag(rating) OVER (PARTITION BY user_id, movie_id ORDER BY ts, event_id) AS prev,
+             row_number() OVER (PARTITION BY user_id, movie_id ORDER BY ts DESC, event_id DESC) AS rn,
+             count(*) OVER (PARTITION BY user_id, movie_id) AS n FROM r)
+SELECT user_id, movie_id, rating, prev AS previous_rating, ts AS rated_at, n AS n_ratings FROM o WHERE rn = 1
+"""
+CURRENT_LIKES_SQL = f"""
+WITH e AS ({EVENTS_SQL}),
+l AS (SELECT user_id, movie_id, ts, row_number() OVER (PARTITION BY user_id, movie_id ORDER BY ts, event_id) AS k
+      FROM e WHERE action = 'like' AND user_id IS NOT NULL AND movie_id IN (SELECT movie_id FROM movies))
+SELECT user_id, movie_id, count(*) % 2 = 1 AS liked, arg_max(ts, k) FILTER (WHERE k % 2 = 1) AS liked_at
+FROM l GROUP BY user_id, movie_id
+"""
+LIKED_MOVIES_SQL = f"""
+WITH e AS ({EVENTS_SQL}),
+l AS (SELECT user_id, movie_id, count(*) AS n, max(ts) AS last_ts FROM e
+      WHERE action = 'like' AND user_id IS NOT NULL AND movie_id IS NOT NULL GROUP BY user_id, movie_id)
+SELECT l.user_id, l.movie_id, l.last_ts AS liked_at, m.title FROM l JOIN movies m USING (movie_id) WHERE n % 2 = 1
+"""
+ACCEPTED_COMMENTS_SQL = f"""
+SELECT DISTINCT ON (comment_id) * FROM ({EVENTS_SQL})
+WHERE action = 'comment' AND comment_id IS NOT NULL AND user_id IS NOT NULL AND movie_id IS NOT NULL
+  AND coalesce(trim(title), '') <> '' AND coalesce(trim(content), '') <> ''
+ORDER BY comment_id, ts, event_id
+"""
+CURRENT_COMMENTS_SQL = f"""
+WITH e AS ({EVENTS_SQL}), c AS ({ACCEPTED_COMMENTS_SQL}),
+d AS (SELECT c.comment_id, min(u.ts) AS deleted_at FROM c JOIN e u ON u.action = 'uncomment'
+        AND u.comment_id = c.comment_id AND u.user_id = c.user_id AND (u.ts, u.event_id) > (c.ts, c.event_id)
+      GROUP BY c.comment_id)
+SELECT c.comment_id, c.user_id, c.movie_id, c.title, c.content, c.emotion, c.ts AS created_at,
+       d.deleted_at IS NULL AS live, d.deleted_at
+FROM c LEFT JOIN d USING (comment_id)
+"""
+FILM_COMMENT_THREADS_SQL = f"""
+WITH e AS ({EVENTS_SQL}), c AS ({ACCEPTED_COMMENTS_SQL}),
+live AS (SELECT * FROM c WHERE NOT EXISTS (SELECT 1 FROM e u WHERE u.action = 'uncomment'
+           AND u.comment_id = c.comment_id AND u.user_id = c.user_id))
+SELECT movie_id, CAST(row_number() OVER (PARTITION BY movie_id ORDER BY ts, comment_id) AS INTEGER) AS position,
+       comment_id, user_id, ts, title, content FROM live
+"""
+TOP_INTERESTS_SQL = """
+WITH g AS (SELECT user_id, tag_name, max(tag_weight) AS w FROM interest_tags WHERE tag_type = 'info_movie_type'
+           GROUP BY ALL),
+r AS (SELECT user_id, tag_name, row_number() OVER (PARTITION BY user_id ORDER BY w DESC, tag_name) AS p FROM g),
+top AS (SELECT user_id, CAST(p AS INTEGER) AS position, tag_name AS genre, false AS is_default FROM r
+        WHERE p <= 4 AND user_id IN (SELECT user_id FROM accounts)),
+d AS (SELECT * FROM (VALUES (1, '动作'), (2, '科幻'), (3, '爱情'), (4, '喜剧')) t(position, genre))
+SELECT * FROM top
+UNION ALL
+SELECT a.user_id, d.position, d.genre, true FROM accounts a, d
+WHERE a.user_id NOT IN (SELECT user_id FROM top)
+"""
 RECENT_DISTINCT_VIEWS_SQL = """
 WITH e AS (SELECT DISTINCT ON (event_id) * FROM site_events),
 v AS (

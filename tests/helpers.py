@@ -15,6 +15,8 @@ def norm(rows, digits: int = 6):
     for r in rows:
         vals = []
         for v in (r if isinstance(r, tuple) else tuple(r)):
+            if isinstance(v, list):
+                v = tuple(v)
             if isinstance(v, float):
                 v = None if math.isnan(v) else round(v, digits)
             vals.append(v)
