@@ -38,6 +38,11 @@ def substring_matches(requests: DataFrame, docs: DataFrame, key_col: str, text_c
     ``text_col``. Keys of one character use the unigram index, longer keys
     the bigram index, choosing each key's rarest gram.
     """
+    # An empty key is a substring of every text: pair it with every doc that has text.
+    # Empty keys number at most one per request kind, a bounded broadcast.
+    empty = requests.where(F.col(key_col) == "").select("req_id")
+    every = docs.where(F.col(text_col).isNotNull()).select("doc_id").withColumn("_one", F.lit(1)).join(
+        F.broadcast(empty.withColumn("_one", F.lit(1))), "_one").select("req_id", "doc_id")
     d = docs.select("doc_id", F.coalesce(F.col(text_col), F.lit("")).alias("_t"))
     postings = d.select("doc_id", "_t", F.explode(F.concat(_grams(F.col("_t"), 1), _grams(F.col("_t"), 2))).alias("gram"))
     df = postings.groupBy("gram").agg(F.count(F.lit(1)).alias("_df"))
@@ -47,7 +52,7 @@ def substring_matches(requests: DataFrame, docs: DataFrame, key_col: str, text_c
         _grams(F.col("_k"), 2))).alias("gram"))
     rarest = req_grams.join(df, "gram").groupBy("req_id", "_k").agg(F.min_by("gram", F.struct("_df", "gram")).alias("gram"))
     cand = rarest.join(postings, "gram")
-    return cand.where(F.col("_t").contains(F.col("_k"))).select("req_id", "doc_id")
+    return cand.where(F.col("_t").contains(F.col("_k"))).select("req_id", "doc_id").unionByName(every)
 
 
 def search_catalog(requests: DataFrame, movies: DataFrame, page_size: int = 20) -> DataFrame:
