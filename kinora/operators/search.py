@@ -31,27 +31,33 @@ def _grams(text: F.Column, n: int) -> F.Column:
     return F.array_distinct(F.filter(grams, lambda g: F.length(g) == n))
 
 
-def substring_matches(requests: DataFrame, docs: DataFrame, key_col: str, text_col: str) -> DataFrame:
+def substring_matches(requests: DataFrame, docs: DataFrame, key_col: str, text_col: str,
+                      field_col: str | None = None) -> DataFrame:
     """Pairs (request, doc) where ``docs[text_col]`` contains ``requests[key_col]``.
 
     ``requests`` needs ``req_id`` and ``key_col``; ``docs`` needs ``doc_id`` and
-    ``text_col``. Keys of one character use the unigram index, longer keys
-    the bigram index, choosing each key's rarest gram.
+    ``text_col``. With ``field_col`` in both, a request only meets docs of its
+    own field, so one index serves several searched columns. Keys of one
+    character use the unigram index, longer keys the bigram index, choosing
+    each key's rarest gram.
     """
+    fk = [field_col] if field_col else []
     # An empty key is a substring of every text: pair it with every doc that has text.
-    # Empty keys number at most one per request kind, a bounded broadcast.
-    empty = requests.where(F.col(key_col) == "").select("req_id")
-    every = docs.where(F.col(text_col).isNotNull()).select("doc_id").withColumn("_one", F.lit(1)).join(
-        F.broadcast(empty.withColumn("_one", F.lit(1))), "_one").select("req_id", "doc_id")
-    d = docs.select("doc_id", F.coalesce(F.col(text_col), F.lit("")).alias("_t"))
-    postings = d.select("doc_id", "_t", F.explode(F.concat(_grams(F.col("_t"), 1), _grams(F.col("_t"), 2))).alias("gram"))
-    df = postings.groupBy("gram").agg(F.count(F.lit(1)).alias("_df"))
-    r = requests.select("req_id", F.col(key_col).alias("_k")).where(F.length("_k") > 0)
+    # Empty keys number at most one per request kind and field, a bounded broadcast.
+    empty = requests.where(F.col(key_col) == "").select("req_id", *fk)
+    every = docs.where(F.col(text_col).isNotNull()).select("doc_id", *fk).withColumn("_one", F.lit(1)).join(
+        F.broadcast(empty.withColumn("_one", F.lit(1))), ["_one", *fk]).select("req_id", "doc_id")
+    d = docs.where(F.col(text_col).isNotNull()).select("doc_id", *fk, F.col(text_col).alias("_t"))
+    postings = d.select("doc_id", *fk, "_t", F.explode(F.concat(_grams(F.col("_t"), 1), _grams(F.col("_t"), 2)))
+                        .alias("gram"))
+    df = postings.groupBy(*fk, "gram").agg(F.count(F.lit(1)).alias("_df"))
+    r = requests.select("req_id", *fk, F.col(key_col).alias("_k")).where(F.length("_k") > 0)
     n = F.when(F.length("_k") == 1, F.lit(1)).otherwise(F.lit(2))
-    req_grams = r.select("req_id", "_k", F.explode(F.when(n == 1, _grams(F.col("_k"), 1)).otherwise(
+    req_grams = r.select("req_id", *fk, "_k", F.explode(F.when(n == 1, _grams(F.col("_k"), 1)).otherwise(
         _grams(F.col("_k"), 2))).alias("gram"))
-    rarest = req_grams.join(df, "gram").groupBy("req_id", "_k").agg(F.min_by("gram", F.struct("_df", "gram")).alias("gram"))
-    cand = rarest.join(postings, "gram")
+    rarest = req_grams.join(df, [*fk, "gram"]).groupBy("req_id", *fk, "_k").agg(
+        F.min_by("gram", F.struct("_df", "gram")).alias("gram"))
+    cand = rarest.join(postings, [*fk, "gram"])
     return cand.where(F.col("_t").contains(F.col("_k"))).select("req_id", "doc_id").unionByName(every)
 
 
@@ -64,18 +70,17 @@ def search_catalog(requests: DataFrame, movies: DataFrame, page_size: int = 20)
     m = movies.withColumn("year_text", F.col("year").cast("string"))
     req = requests.select("search_type", "search_key").distinct().withColumn(
         "req_id", F.xxhash64("search_type", "search_key"))
-    hits = []
-    for stype, fields in SEARCH_FIELDS.items():
-        rq = req.where(F.col("search_type") == stype)
-        for fld in fields:
-            docs = m.select(F.col("movie_id").alias("doc_id"), F.col(fld).alias("_txt"))
-            hits.append(substring_matches(rq, docs, "search_key", "_txt"))
+    # One index over every searched column: docs and requests carry the column name.
+    searched = sorted({f for fields in SEARCH_FIELDS.values() for f in fields})
+    docs = m.select(F.col("movie_id").alias("doc_id"), F.inline(F.array(*[
+        F.struct(F.lit(f).alias("field"), F.col(f).cast("string").alias("_txt")) for f in searched])))
+    kind_fields = F.create_map(*[x for k, fs in SEARCH_FIELDS.items()
+                                 for x in (F.lit(k), F.array(*[F.lit(f) for f in fs]))])
+    rq = req.select("req_id", "search_key", F.explode(kind_fields[F.col("search_type")]).alias("field"))
+    text_hits = substring_matches(rq, docs, "search_key", "_txt", "field")
     yr = req.where(F.col("search_type") == "year").withColumn("_y", F.col("search_key").try_cast("int")).join(
         m.select(F.col("movie_id").alias("doc_id"), F.col("year").alias("_y")), "_y").select("req_id", "doc_id")
-    allhits = hits[0]
-    for h in hits[1:]:
-        allhits = allhits.unionByName(h)
-    allhits = allhits.unionByName(yr).distinct()
+    allhits = text_hits.unionByName(yr).distinct()
     scored = allhits.join(m.select(F.col("movie_id").alias("doc_id"), "year", "pubdate", "ratings_count"), "doc_id")
     totals = scored.groupBy("req_id").agg(F.count(F.lit(1)).alias("total"))
     order = [F.col("year").desc_nulls_last(), F.col("pubdate").desc_nulls_last(),

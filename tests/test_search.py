@@ -50,3 +50,27 @@ def test_catalog_search_brute_force(spark, data_root):
         hits = order([m for m in movies if _match(m, stype, k)])
         exp = [(i + 1, m["movie_id"], len(hits)) for i, m in enumerate(hits[:20])]
         assert sorted(got.get((stype, k), [])) == exp, (stype, k)
+
+
+def _term_match(m, term):
+    t = term.lower()
+    if term == str(m["movie_id"]):
+        return True
+    if t in (m["title"] or "").lower() or t in (m["genres"] or "").lower():
+        return True
+    return m["imdb_id"] is not None and str(m["imdb_id"]).startswith(term)
+
+
+def test_term_search_brute_force(spark, data_root):
+    import re
+
+    for sub in ("sf0.01", "odd"):
+        d = f"{data_root}/{sub}"
+        movies = [r.asDict() for r in spark.read.parquet(f"{d}/movies.parquet").collect()]
+        ev = spark.read.parquet(f"{d}/site_events.parquet").dropDuplicates(["event_id"])
+        keys = {r.search_key.strip(" ") for r in ev.where(F.lower(F.trim("action")) == "search").collect()
+                if r.search_key is not None and r.search_key.strip(" ")}
+        exp = {(q, m["movie_id"]) for q in keys for m in movies
+               if all(_term_match(m, t) for t in re.split(r"\s+", q) if t)}
+        got = {(r.query, r.movie_id) for r in catalog.term_search(spark, d).collect()}
+        assert got == exp
