@@ -151,11 +151,13 @@ def live_comments(events: DataFrame) -> DataFrame:
 
 
 def comment_threads(events: DataFrame) -> DataFrame:
-    live = live_comments(events)
-    w = Window.partitionBy("movie_id").orderBy("ts", "comment_id")
-    return live.select(
-        "movie_id", F.row_number().over(w).alias("position"), "comment_id", "user_id", "ts", "title", "content"
-    )
+    """Live comments per film, numbered oldest first; a film with very many comments spans many tasks."""
+    from kinora.operators.common import rank_within_key
+
+    live = live_comments(events).select("movie_id", "comment_id", "user_id", "ts", "title", "content")
+    ranked = rank_within_key(live, "movie_id", ["ts", "comment_id"], "_k")
+    return ranked.select("movie_id", (F.col("_k") + 1).cast("int").alias("position"), "comment_id", "user_id", "ts",
+                         "title", "content")
 
 
 _SESSION_SCHEMA = "event_id long, user_id long, cookie_uuid string, started_at timestamp_ntz, " \

@@ -19,10 +19,6 @@ from kinora.operators.common import global_index, keyed_running_totals, rank_wit
 PAD_ID = -1
 
 
-def user_order(user_col: str = "user_id") -> Window:
-    return Window.partitionBy(user_col).orderBy("ts", "seq")
-
-
 def time_split(clean: DataFrame, test_size: float = 0.2, min_rows: int = 3) -> DataFrame:
     """Adds ``position`` (1-based in the user's order), ``n``, ``n_train`` and ``split``.
 

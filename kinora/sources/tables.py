@@ -23,14 +23,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a table as a file stream with the table's declared schema.
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None,
+                 schema=None) -> DataFrame:
+    """Read a table as a file stream with a declared schema.
 
     New files of the table (``<name>*.parquet``) arriving in the folder are
-    picked up as new micro-batches.
+    picked up as new micro-batches. Without ``schema``, the schema of the
+    files already present is declared.
     """
-    schema = read_table(spark, data_dir, name).schema
+    pattern = f"{data_dir.rstrip('/')}/{name}*.parquet"
+    schema = schema or spark.read.parquet(pattern).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(f"{data_dir.rstrip('/')}/{name}*.parquet")
+    return reader.parquet(pattern)
