@@ -206,3 +206,22 @@ def rank_within_key(df: DataFrame, key: str, order: list, out_col: str = "_k") -
     """0-based position of each row within its key in ``order``; a hot key is spread over many tasks."""
     t = keyed_running_totals(df.withColumn("_one", F.lit(1.0)), [key], order, ["_one"])
     return t.withColumn(out_col, F.col("_before__one").cast("bigint")).drop("_one", "_before__one")
+
+
+def broadcast_if_small(df: DataFrame, limit_bytes: int | None = None) -> DataFrame:
+    """``df`` marked for broadcast only when its measured size is within ``limit_bytes``.
+
+    The frame is checkpointed first and its size measured from the stored
+    rows (their JSON length, which overstates the binary size); above the
+    limit it is returned as is and joins shuffle. The default limit is the
+    session's broadcast threshold.
+    """
+    from kinora.session import ensure_checkpoint_dir
+
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    if limit_bytes is None:
+        limit_bytes = int(str(spark.conf.get("spark.sql.autoBroadcastJoinThreshold")).rstrip("b"))
+    m = df.checkpoint(eager=True)
+    size = m.agg(F.sum(F.length(F.to_json(F.struct(*[F.col(c) for c in m.columns]))))).first()[0] or 0
+    return F.broadcast(m) if 0 < size <= limit_bytes else m
