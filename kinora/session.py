@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -72,12 +71,3 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     loc = checkpoint_location(spark)
     sc.setCheckpointDir(loc)
     return loc
-
-
-def local_path(path: str) -> str | None:
-    """The local filesystem path of a ``file:`` or plain path, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)
