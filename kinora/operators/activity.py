@@ -60,9 +60,15 @@ def like_rows(events: DataFrame) -> DataFrame:
 
 
 def like_state(likes: DataFrame) -> DataFrame:
-    """Per (user, film): toggle count, liked (odd count), time of the last switch-on and of the last row."""
-    w = Window.partitionBy("user_id", "movie_id").orderBy("ts", "event_id")
-    numbered = likes.withColumn("_k", F.row_number().over(w))
+    """Per (user, film): toggle count, liked (odd count), time of the last switch-on and of the last row.
+
+    Toggles are numbered with a keyed scan, so a pair with very many toggles
+    is spread over many tasks; the rest is a partial aggregation.
+    """
+    from kinora.operators.common import rank_within_key
+
+    numbered = rank_within_key(likes.select("user_id", "movie_id", "ts", "event_id"), ["user_id", "movie_id"],
+                               ["ts", "event_id"], "_k").withColumn("_k", F.col("_k") + 1)
     return numbered.groupBy("user_id", "movie_id").agg(
         F.count(F.lit(1)).alias("_n"),
         F.max(F.when(F.col("_k") % 2 == 1, _order_key())).alias("_on"),

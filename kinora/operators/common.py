@@ -202,9 +202,13 @@ def pd_float():
     return pd.Series([], dtype="float64")
 
 
-def rank_within_key(df: DataFrame, key: str, order: list, out_col: str = "_k") -> DataFrame:
-    """0-based position of each row within its key in ``order``; a hot key is spread over many tasks."""
-    t = keyed_running_totals(df.withColumn("_one", F.lit(1.0)), [key], order, ["_one"])
+def rank_within_key(df: DataFrame, key, order: list, out_col: str = "_k") -> DataFrame:
+    """0-based position of each row within its key (a column or list of columns) in ``order``.
+
+    A hot key is spread over many tasks.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    t = keyed_running_totals(df.withColumn("_one", F.lit(1.0)), keys, order, ["_one"])
     return t.withColumn(out_col, F.col("_before__one").cast("bigint")).drop("_one", "_before__one")
 
 

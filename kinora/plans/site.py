@@ -101,7 +101,8 @@ def current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating rows that change nothing, with the reason."""
-    return A.rating_rows(_events(spark, data_dir), _movies(spark, data_dir)).where(F.col("reason").isNotNull())
+    return A.rating_rows(_events(spark, data_dir), _movies(spark, data_dir)).where(F.col("reason").isNotNull()).select(
+        "event_id", "user_id", "movie_id", "rating", "ts", "reason")
 
 
 def current_likes(spark: SparkSession, data_dir: str) -> DataFrame:
