@@ -13,9 +13,17 @@ from pyspark.sql import functions as F
 from kinora.operators.common import top_k_per_key
 
 
-def clean_events(events: DataFrame) -> DataFrame:
-    """One row per ``event_id`` with ``action`` trimmed and lower-cased."""
-    return events.dropDuplicates(["event_id"]).withColumn("action", F.lower(F.trim("action")))
+def clean_events(events: DataFrame, actions: tuple[str, ...] | None = None) -> DataFrame:
+    """One row per ``event_id`` with ``action`` trimmed and lower-cased.
+
+    Rows sharing an ``event_id`` are copies, so keeping only ``actions``
+    before de-duplicating is equivalent and keeps other events out of the
+    de-duplication shuffle.
+    """
+    out = events.withColumn("action", F.lower(F.trim("action")))
+    if actions:
+        out = out.where(F.col("action").isin(*actions))
+    return out.dropDuplicates(["event_id"])
 
 
 def _order_key() -> F.Column:

@@ -64,7 +64,7 @@ def shift_external(local: DataFrame, external: DataFrame) -> DataFrame:
 
 def merged_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Site ratings plus every non-null external rating with shifted user ids."""
-    local = local_ratings(A.clean_events(read_table(spark, data_dir, "site_events")), read_table(spark, data_dir, "movies"))
+    local = local_ratings(A.clean_events(read_table(spark, data_dir, "site_events"), ("rate",)), read_table(spark, data_dir, "movies"))
     ext = read_table(spark, data_dir, "public_ratings").where(F.col("rating").isNotNull()).select(
         "user_id", "movie_id", "rating")
     return local.withColumn("source", F.lit("local")).unionByName(
@@ -97,7 +97,7 @@ def holdout_range(spark: SparkSession, data_dir: str, start: int = 1, stop: int
 def merged_als_recommendations(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """Top ``k`` films for every local rater from a model over site and external ratings."""
     movies = read_table(spark, data_dir, "movies")
-    local = local_ratings(A.clean_events(read_table(spark, data_dir, "site_events")), movies)
+    local = local_ratings(A.clean_events(read_table(spark, data_dir, "site_events"), ("rate",)), movies)
     ext = shift_external(local, latest_external(read_table(spark, data_dir, "public_ratings")))
     rank, iters, reg = MERGED_MODEL
     model = MF.fit_als(local.unionByName(ext), rank, iters, reg)

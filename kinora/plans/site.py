@@ -86,8 +86,11 @@ SELECT viewer, CAST(position AS INTEGER) AS position, movie_id, last_ts FROM (
 """
 
 
-def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.clean_events(read_table(spark, data_dir, "site_events"))
+TAG_ACTIONS = ("browse", "like", "rate", "comment", "uncomment", "search", "register", "edit_profile")
+
+
+def _events(spark: SparkSession, data_dir: str, *actions: str) -> DataFrame:
+    return A.clean_events(read_table(spark, data_dir, "site_events"), actions or None)
 
 
 def _movies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,70 +99,70 @@ def _movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current rating per (user, film) with the rating it replaced."""
-    return A.current_ratings(_events(spark, data_dir), _movies(spark, data_dir))
+    return A.current_ratings(_events(spark, data_dir, "rate"), _movies(spark, data_dir))
 
 
 def rejected_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating rows that change nothing, with the reason."""
-    return A.rating_rows(_events(spark, data_dir), _movies(spark, data_dir)).where(F.col("reason").isNotNull()).select(
+    return A.rating_rows(_events(spark, data_dir, "rate"), _movies(spark, data_dir)).where(F.col("reason").isNotNull()).select(
         "event_id", "user_id", "movie_id", "rating", "ts", "reason")
 
 
 def current_likes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current like state per (user, film) and when it was last switched on."""
-    return A.current_likes(_events(spark, data_dir), _movies(spark, data_dir))
+    return A.current_likes(_events(spark, data_dir, "like"), _movies(spark, data_dir))
 
 
 def liked_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Films each user currently likes, with titles."""
-    return A.liked_movies(_events(spark, data_dir), _movies(spark, data_dir))
+    return A.liked_movies(_events(spark, data_dir, "like"), _movies(spark, data_dir))
 
 
 def current_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted comments with their deletion state."""
-    return A.current_comments(_events(spark, data_dir))
+    return A.current_comments(_events(spark, data_dir, "comment", "uncomment"))
 
 
 def comment_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected comments and refused deletions, for the job report."""
-    ev = _events(spark, data_dir)
+    ev = _events(spark, data_dir, "comment", "uncomment")
     bad = A.comment_rows(ev).where(F.col("reason").isNotNull()).select("event_id", "comment_id", "user_id", "reason")
     return bad.unionByName(A.refused_deletions(ev, A.accepted_comments(ev)))
 
 
 def film_comment_threads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each film's live comments, oldest first."""
-    return A.comment_threads(_events(spark, data_dir))
+    return A.comment_threads(_events(spark, data_dir, "comment", "uncomment"))
 
 
 def login_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logins paired with the logouts that close them."""
-    return A.login_sessions(_events(spark, data_dir))
+    return A.login_sessions(_events(spark, data_dir, "login", "logout"))
 
 
 def recent_distinct_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last five distinct films per signed-in user or visitor cookie."""
-    return A.recent_distinct_views(_events(spark, data_dir))
+    return A.recent_distinct_views(_events(spark, data_dir, "browse"))
 
 
 def item_user_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Film detail with the viewer's rating, like state and live comments."""
-    return A.item_user_state(_events(spark, data_dir), _movies(spark, data_dir))
+    return A.item_user_state(_events(spark, data_dir, "browse", "rate", "like", "comment", "uncomment"), _movies(spark, data_dir))
 
 
 def activity_tag_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interest-tag updates fanned out from each site action."""
-    return T.activity_updates(_events(spark, data_dir), _movies(spark, data_dir)).drop("ts")
+    return T.activity_updates(_events(spark, data_dir, *TAG_ACTIONS), _movies(spark, data_dir)).drop("ts")
 
 
 def profile_tag_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interest-tag updates from registrations and profile edits."""
-    return T.profile_updates(_events(spark, data_dir), read_table(spark, data_dir, "interest_tags")).drop("ts")
+    return T.profile_updates(_events(spark, data_dir, "register", "edit_profile"), read_table(spark, data_dir, "interest_tags")).drop("ts")
 
 
 def deselected_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored preference tags each new selection dropped."""
-    return T.deselected_tags(_events(spark, data_dir), read_table(spark, data_dir, "interest_tags"))
+    return T.deselected_tags(_events(spark, data_dir, "register", "edit_profile"), read_table(spark, data_dir, "interest_tags"))
 
 
 def folded_tags(events: DataFrame, movies: DataFrame, tags: DataFrame) -> DataFrame:
@@ -169,7 +172,7 @@ def folded_tags(events: DataFrame, movies: DataFrame, tags: DataFrame) -> DataFr
 
 def tag_weight_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored tags with every activity and profile update applied in event order."""
-    return folded_tags(_events(spark, data_dir), _movies(spark, data_dir), read_table(spark, data_dir, "interest_tags"))
+    return folded_tags(_events(spark, data_dir, *TAG_ACTIONS), _movies(spark, data_dir), read_table(spark, data_dir, "interest_tags"))
 
 
 def write_tag_weights(spark: SparkSession, data_dir: str, out_dir: str) -> None:
