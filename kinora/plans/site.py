@@ -104,8 +104,8 @@ def current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating rows that change nothing, with the reason."""
-    return A.rating_rows(_events(spark, data_dir, "rate"), _movies(spark, data_dir)).where(F.col("reason").isNotNull()).select(
-        "event_id", "user_id", "movie_id", "rating", "ts", "reason")
+    rows = A.rating_rows(_events(spark, data_dir, "rate"), _movies(spark, data_dir))
+    return rows.where(F.col("reason").isNotNull()).select("event_id", "user_id", "movie_id", "rating", "ts", "reason")
 
 
 def current_likes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +147,8 @@ def recent_distinct_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_user_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Film detail with the viewer's rating, like state and live comments."""
-    return A.item_user_state(_events(spark, data_dir, "browse", "rate", "like", "comment", "uncomment"), _movies(spark, data_dir))
+    ev = _events(spark, data_dir, "browse", "rate", "like", "comment", "uncomment")
+    return A.item_user_state(ev, _movies(spark, data_dir))
 
 
 def activity_tag_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,12 +158,14 @@ def activity_tag_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_tag_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interest-tag updates from registrations and profile edits."""
-    return T.profile_updates(_events(spark, data_dir, "register", "edit_profile"), read_table(spark, data_dir, "interest_tags")).drop("ts")
+    ev = _events(spark, data_dir, "register", "edit_profile")
+    return T.profile_updates(ev, read_table(spark, data_dir, "interest_tags")).drop("ts")
 
 
 def deselected_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored preference tags each new selection dropped."""
-    return T.deselected_tags(_events(spark, data_dir, "register", "edit_profile"), read_table(spark, data_dir, "interest_tags"))
+    ev = _events(spark, data_dir, "register", "edit_profile")
+    return T.deselected_tags(ev, read_table(spark, data_dir, "interest_tags"))
 
 
 def folded_tags(events: DataFrame, movies: DataFrame, tags: DataFrame) -> DataFrame:
@@ -172,7 +175,8 @@ def folded_tags(events: DataFrame, movies: DataFrame, tags: DataFrame) -> DataFr
 
 def tag_weight_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored tags with every activity and profile update applied in event order."""
-    return folded_tags(_events(spark, data_dir, *TAG_ACTIONS), _movies(spark, data_dir), read_table(spark, data_dir, "interest_tags"))
+    ev = _events(spark, data_dir, *TAG_ACTIONS)
+    return folded_tags(ev, _movies(spark, data_dir), read_table(spark, data_dir, "interest_tags"))
 
 
 def write_tag_weights(spark: SparkSession, data_dir: str, out_dir: str) -> None:
