@@ -70,6 +70,13 @@ v AS (SELECT item_id, row_number() OVER (ORDER BY train_count DESC, item_id) - 1
 SELECT i.item_id, coalesce(v.code, (SELECT count(*) FROM c)) AS code, coalesce(v.train_count, 0) AS train_count
 FROM (SELECT DISTINCT item_id FROM s) i LEFT JOIN v USING (item_id)
 """
+HISTORY_SNAPSHOTS_SQL = f"""
+WITH s AS ({TIME_SPLIT_SQL}),
+t AS (SELECT user_id, item_id, position,
+             row_number() OVER (PARTITION BY user_id ORDER BY position DESC) AS back FROM s WHERE split = 'train')
+SELECT user_id, list_reverse(list_resize(list(item_id ORDER BY position DESC), 10, -1)) AS history
+FROM t WHERE back <= 10 GROUP BY user_id
+"""
 USER_SEQUENCES_SQL = f"""
 WITH clean AS ({CLEAN_BEHAVIOR_SQL})
 SELECT user_id, list(item_id ORDER BY ts, seq) AS items, list(btag ORDER BY ts, seq) AS actions,
