@@ -20,6 +20,11 @@ BLOCK_BYTES = 1 << 20
 SEPARATORS = np.zeros(256, dtype=bool)
 SEPARATORS[[0x20, *range(0x09, 0x0E)]] = True
 
+#: Everything in ASCII but letters and digits, for words without punctuation.
+NO_LETTERS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+#: A-Z as a-z, all else as it is.
+LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], dtype=np.uint8)
+
 
 @dataclass
 class TextBlock:
@@ -54,15 +59,16 @@ def text_blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[TextBloc
         row = end
 
 
-def word_spans(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(block: TextBlock, separators: np.ndarray = SEPARATORS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of every word, and the index of the first word of each document.
 
-    A word is a run of bytes other than space and 0x09-0x0D; words never cross documents.
+    A word is a run of bytes other than ``separators``, by default space and 0x09-0x0D; words never
+    cross documents.
     The last array has one more entry than the block has documents.
     """
     size = len(block.data)
     inside = np.zeros(size + 2, dtype=bool)
-    inside[1:-1] = ~SEPARATORS[block.data]
+    inside[1:-1] = ~separators[block.data]
     starts = inside[1:] & ~inside[:-1]
     ends = inside[:-1] & ~inside[1:]
     joints = block.offsets[1:-1]
