@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinora.llm.tables import documents, id_and_text
+from kinora.llm.tables import documents, id_and_text, null_safe, stored
 from kinora.llm.textblocks import LOWER, NO_LETTERS, RollingHash, text_blocks, word_spans
 
 SHINGLE = 5
@@ -151,6 +151,15 @@ def find_items(docs: DataFrame, items: DataFrame, shingle: int = SHINGLE, share:
     return search(result) if block else result
 
 
+def drop_contaminated(docs: DataFrame, items: DataFrame, shingle: int = SHINGLE, share: float = SHARE) -> DataFrame:
+    """The rows of ``docs`` that contain none of the items, with all their columns.
+
+    Rows that share an id go together; so do all rows without one.
+    """
+    found = stored(find_items(docs, items, shingle, share).select("doc_id").distinct(), "contaminated-ids")
+    return docs.join(found, null_safe(docs, found), "left_anti")
+
+
 def benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/benchmark.parquet")
 

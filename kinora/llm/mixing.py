@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kinora.llm.tables import documents
+from kinora.llm.tables import documents, stored
 
 #: Weights of the sources in order of their names; the pattern repeats.
 WEIGHTS = (5, 2, 1)
@@ -52,37 +52,32 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: i
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_REPEATS,
                 seed: int = 17) -> DataFrame:
-    """``docs`` with a struct column ``mix`` of ``size, source_size, target, copies``.
+    """``(document, size, source_size, target, copies)``: how often the mix takes each row of ``docs``.
 
-    ``copies`` says how often the mix takes a document, zero included. Takes ``doc_id``, ``source``
-    (null is a source of its own, last in order) and ``text`` (null has size zero). Rows that share
-    an id are drawn alike, and so are all rows without an id.
+    ``document`` is the whole row as a struct, so its columns may have any names. Takes ``doc_id``,
+    ``source`` (null is a source of its own, last in order) and ``text`` (null has size zero). Rows
+    that share an id are drawn alike, and so are all rows without an id.
     """
-    sized = docs.withColumn("mix", F.struct(word_count(F.col("text")).alias("size")))
-    sizes = sized.groupBy("source").agg(F.sum("mix.size").alias("source_size"))
-    targets = source_targets(sizes, weights, most).withColumnRenamed("source", "_source")
-    if docs.select("source").distinct().limit(MOST_BROADCAST + 1).count() <= MOST_BROADCAST:
+    sized = docs.select(F.struct("*").alias("document"), "doc_id", "source", word_count(F.col("text")).alias("size"))
+    sizes = stored(sized.groupBy("source").agg(F.sum("size").alias("source_size")), "source-sizes")
+    targets = source_targets(sizes, weights, most)
+    if sizes.limit(MOST_BROADCAST + 1).count() <= MOST_BROADCAST:
         targets = F.broadcast(targets)
-    rate = F.coalesce(F.try_divide(F.col("_mixed.target"), F.col("_mixed.source_size")), F.lit(0.0))
+    rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
     copies = F.least(F.floor(rate) + (draw < rate - F.floor(rate)).cast("bigint"), F.lit(most))
-    targets = targets.select("_source", F.struct("source_size", "target").alias("_mixed"))
-    return (
-        sized.join(targets, sized["source"].eqNullSafe(targets["_source"]))
-        .withColumn("mix", F.struct("mix.size", "_mixed.source_size", "_mixed.target", copies.alias("copies")))
-        .drop("_source", "_mixed")
-    )
+    return sized.join(targets, sized["source"].eqNullSafe(targets["source"])).select(
+        "document", "size", "source_size", "target", copies.alias("copies"))
 
 
 def repeat_documents(mixed: DataFrame) -> DataFrame:
     """Each document of :func:`mix_sources` as often as the mix takes it, with its own columns."""
-    own = [c for c in mixed.columns if c != "mix"]
-    taken = mixed.where("mix.copies > 0").withColumn("mix", F.explode(F.expr("sequence(1, int(mix.copies))")))
-    return taken.select(*own)
+    taken = mixed.where("copies > 0").select("document", F.explode(F.expr("sequence(1, int(copies))")))
+    return taken.select("document.*")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of all sources takes."""
     docs = documents(spark, data_dir).select("doc_id", "source", "text")
     return mix_sources(docs).select(
-        "doc_id", "mix.size", "mix.source_size", "mix.target", (F.col("mix.size") * F.col("mix.copies")).alias("taken"))
+        "document.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinora.llm.labels import held_out, labels, training_labels
-from kinora.llm.tables import documents, id_and_text, stored
+from kinora.llm.tables import documents, id_and_text, null_safe, stored
 from kinora.llm.textblocks import RollingHash, mix, text_blocks, word_spans
 
 #: Random features, and the width of the kernel in standard deviations of a statistic.
@@ -193,6 +193,15 @@ def quality_scores(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     return measured.mapInArrow(apply_model(model), "doc_id long, score double")
 
 
+def drop_bad_documents(docs: DataFrame, labelled: DataFrame, good: float = GOOD) -> DataFrame:
+    """The rows of ``docs`` that score ``good`` or better, with all their columns.
+
+    Rows that share an id go together; so do all rows without one.
+    """
+    bad = stored(quality_scores(docs, labelled).where(F.col("score") < good).select("doc_id").distinct(), "rejected-ids")
+    return docs.join(bad, null_safe(docs, bad), "left_anti")
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score and verdict for the quality of every document."""
     scores = quality_scores(documents(spark, data_dir), labels(spark, data_dir))

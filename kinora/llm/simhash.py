@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinora.llm.components import connected_components
-from kinora.llm.tables import documents, id_and_text, stored
+from kinora.llm.tables import documents, id_and_text, null_safe, stored
 from kinora.llm.textblocks import mix
 
 SHINGLE = 4
@@ -188,6 +188,16 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, distance: int = DIS
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
+    """The rows of ``docs`` that name their component, with all their columns.
+
+    Of rows with the same id and text one stays. Rows without an id stay where no similar text has one.
+    """
+    near = near_duplicates(docs, shingle, distance)
+    first = stored(near.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct(), "kept-ids")
+    return docs.join(first, null_safe(docs, first), "left_semi").dropDuplicates(["doc_id", "text"])
+
+
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate component of every document."""
     return near_duplicates(documents(spark, data_dir)).withColumn(
