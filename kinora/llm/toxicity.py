@@ -24,9 +24,12 @@ from kinora.llm.textblocks import LOWER, NO_LETTERS, RollingHash, text_blocks, w
 TOXIC_SAMPLE, CLEAN_SAMPLE = 1200, 1800
 #: Bytes of the word beginnings that are features beside the whole word.
 BEGINNINGS = (4, 5, 6)
+#: Hashed features: whole words in the lower half, beginnings in the upper.
 BUCKETS = 1 << 20
 #: Share of a form's documents that must be toxic for it to explain them.
 SURE = 0.95
+#: Share of the toxic documents from which on a form that is sure is toxic, whatever else explains them.
+COMMON = 0.03
 ROUNDS = 50
 #: From this score on, a document counts as toxic; words do from one half.
 TOXIC = 0.7
@@ -40,7 +43,9 @@ def block_words(block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     sums = _WORDS.prefix(LOWER[block.data])
     forms = [_WORDS.slices(sums, begin, end)]
     forms += [_WORDS.slices(sums, begin, np.minimum(begin + n, end)) + np.uint64(n) for n in BEGINNINGS]
-    return begin, end, (np.column_stack(forms) % np.uint64(BUCKETS)).astype(np.int32), bounds
+    features = (np.column_stack(forms) % np.uint64(BUCKETS // 2)).astype(np.int32)
+    features[:, 1:] += BUCKETS // 2
+    return begin, end, features, bounds
 
 
 def _steps(values: np.ndarray, width: int, fill: float) -> np.ndarray:
@@ -125,7 +130,7 @@ class ToxicityModel:
 
 
 def explain(features: np.ndarray, doc: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Which words make their documents toxic: those with the forms that explain most of them."""
+    """The forms that make documents toxic: those that explain most of them, one after the other."""
     pairs = np.unique(np.repeat(doc, features.shape[1]).astype(np.int64) * BUCKETS + features.ravel())
     pair_doc, form = pairs // BUCKETS, pairs % BUCKETS
     bad = toxic[pair_doc]
@@ -135,16 +140,19 @@ def explain(features: np.ndarray, doc: np.ndarray, toxic: np.ndarray) -> np.ndar
     usable = (in_toxic >= 2) & (in_toxic >= SURE * (in_toxic + clean_share))
     keep = bad & usable[form]
     pair_doc, form = pair_doc[keep], form[keep]
-    chosen = np.zeros(BUCKETS, dtype=bool)
+    chosen = usable & (in_toxic >= max(3, COMMON * toxic.sum()))
+    chosen[BUCKETS // 2:] = False
     while len(form):
-        gain = np.bincount(form, minlength=BUCKETS)
+        gain = np.bincount(form, minlength=BUCKETS).astype(float)
+        # A beginning has to explain clearly more than any whole word does.
+        gain[BUCKETS // 2:] *= 0.7
         best = int(gain.argmax())
-        if gain[best] < max(2, 0.002 * toxic.sum()):
+        if gain[best] < max(1.5, 0.01 * toxic.sum()):
             break
         chosen[best] = True
         explained = np.isin(pair_doc, pair_doc[form == best])
         pair_doc, form = pair_doc[~explained], form[~explained]
-    return chosen[features].any(axis=1) & toxic[doc]
+    return chosen
 
 
 def fit_toxicity(features: np.ndarray, bounds: np.ndarray, toxic: np.ndarray) -> ToxicityModel:
@@ -153,7 +161,10 @@ def fit_toxicity(features: np.ndarray, bounds: np.ndarray, toxic: np.ndarray) ->
     if not len(features) or not toxic.any():
         return model
     doc = np.repeat(np.arange(len(toxic)), np.diff(bounds))
-    tags = explain(features, doc, toxic).astype(np.int64)
+    chosen = explain(features, doc, toxic)
+    tags = (chosen[features].any(axis=1) & toxic[doc]).astype(np.int64)
+    # Other beginnings would only pass on what is known of one word to others that start alike.
+    fixed = np.flatnonzero(~chosen[BUCKETS // 2:]) + BUCKETS // 2
     opens = np.zeros(len(tags), dtype=bool)
     opens[bounds[:-1][np.diff(bounds) > 0]] = True
     before = np.where(opens, 0, np.concatenate([[0], tags[:-1]]))
@@ -168,6 +179,7 @@ def fit_toxicity(features: np.ndarray, bounds: np.ndarray, toxic: np.ndarray) ->
         gradient = np.concatenate([
             sum(np.bincount(features[:, i], error, BUCKETS) for i in range(features.shape[1])),
             [error.sum()], (seen - pairs).ravel()]) - 1e-3 * parameters
+        gradient[fixed] = 0
         slope = 0.9 * slope + 0.1 * gradient
         power = 0.99 * power + 0.01 * gradient**2
         parameters += 0.3 * slope / (1 - 0.9**step) / (np.sqrt(power / (1 - 0.99**step)) + 1e-3)
