@@ -10,15 +10,18 @@ side by side; here only the text that can hold repeats is sorted, in many small
 2. Identical pieces count once. Where an anchor has several different pieces, a task sorts
    the suffixes of all of them (:mod:`kinora.llm.suffix_groups`); suffixes that agree in
    ``length`` bytes are neighbours and are compared byte by byte.
-3. An anchor with more pieces than a task should hold, such as a phrase in a third of all
-   documents, is cut again with the whole window as its anchor. Equal windows are then
-   identical pieces, which Spark counts with partial aggregation.
+3. Texts are sorted in step, so one with very many pieces would hold up all others. A task
+   brings the windows of such an anchor together by their hashes instead, and compares the
+   same neighbours.
+4. An anchor with more pieces than a task should hold, such as a phrase in a third of all
+   documents, is cut again with longer anchors, at last with the whole window as its anchor.
+   Equal windows are then identical pieces, which Spark counts with partial aggregation.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,17 +35,23 @@ from kinora.llm.tables import documents, id_and_text, null_safe, stored
 from kinora.llm.textblocks import RollingHash, covered, text_blocks
 
 LENGTH = 200
-ANCHOR = 64
+#: Bytes of an anchor, and of those by which pieces with too frequent anchors are cut again.
+ANCHORS = (64, 140, LENGTH)
 #: Different pieces of one anchor that are sorted together.
-MOST_PIECES = 48
+MOST_SORTED = 48
+#: Different pieces of one anchor that a task holds.
+MOST_PIECES = 20_000
 #: Symbols that a task sorts at once.
 SORT_SYMBOLS = 1 << 20
 
-PIECES = "anchor long, high long, low long, doc_id long, start int, windows int, loops boolean"
+PIECES = "anchor long, high long, low long, doc_id long, start int, windows int, loops boolean, piece binary"
 
 
-def find_pieces(length: int, anchor: int):
-    """For ``mapInArrow``: the pieces of each ``(doc_id, text)`` row, by their hashes and places."""
+def find_pieces(length: int, anchor: int, with_text: bool):
+    """For ``mapInArrow``: the pieces of each ``(doc_id, text, start)`` row, by their hashes and places.
+
+    ``start`` is where the text begins in its document.
+    """
     hashes = RollingHash(anchor)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,33 +59,37 @@ def find_pieces(length: int, anchor: int):
             for block in text_blocks(batch.column(1)):
                 found = cut_pieces(hashes.windows(hashes.prefix(block.data), anchor), block.offsets, anchor, length)
                 text = block.data.tobytes()
-                digests = b"".join([
-                    xxhash.xxh3_128_digest(text[a:b])
-                    for a, b in zip(found.first.tolist(), (found.last + length - 1).tolist())
-                ])
-                keys = np.frombuffer(digests, dtype=np.int64).reshape(-1, 2)
+                texts = [text[a:b] for a, b in zip(found.first.tolist(), (found.last + length - 1).tolist())]
+                keys = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, texts)), dtype=np.int64).reshape(-1, 2)
+                row = block.first_row + found.doc
+                start = found.first - block.offsets[found.doc] + batch.column(2).to_numpy()[row]
                 yield pa.RecordBatch.from_arrays([
                     pa.array(found.anchor.view(np.int64)), pa.array(keys[:, 0]), pa.array(keys[:, 1]),
-                    batch.column(0).take(pa.array(block.first_row + found.doc)),
-                    pa.array((found.first - block.offsets[found.doc]).astype(np.int32)),
+                    batch.column(0).take(pa.array(row)), pa.array(start.astype(np.int32)),
                     pa.array((found.last - found.first).astype(np.int32)), pa.array(found.loops),
-                ], names=["anchor", "high", "low", "doc_id", "start", "windows", "loops"])
+                    pa.array(texts, pa.binary()) if with_text else pa.nulls(len(texts), pa.binary()),
+                ], names=["anchor", "high", "low", "doc_id", "start", "windows", "loops", "piece"])
 
     return run
 
 
-def _repeated_windows(texts: list[bytes], groups: np.ndarray, length: int) -> np.ndarray:
+def _repeated_windows(texts: list[bytes], groups: np.ndarray, length: int, by_hash: bool) -> np.ndarray:
     """Which bytes of the joined texts start a window that starts elsewhere in the same group."""
     sizes = np.array([len(t) for t in texts]) + 1
     ends = np.cumsum(sizes)
     data = np.frombuffer(b"\0".join(texts) + b"\0", dtype=np.uint8)
-    # 0 ends a group, 1 ends a piece, and bytes follow from 2.
-    symbols = data.astype(np.int64) + 2
-    symbols[ends - 1] = 1
-    group_ends = ends[np.append(groups[1:] != groups[:-1], True)]
-    symbols[group_ends - 1] = 0
-    order = sort_suffixes(symbols, np.concatenate([[0], group_ends]))
-    order = order[covered(ends - sizes, ends - length, len(data))[order]]
+    starts = covered(ends - sizes, ends - length, len(data))
+    if by_hash:
+        order = np.flatnonzero(starts)
+        order = order[np.argsort(_WINDOWS.windows(_WINDOWS.prefix(data), length)[order], kind="stable")]
+    else:
+        # 0 ends a group, 1 ends a piece, and bytes follow from 2.
+        symbols = data.astype(np.int64) + 2
+        symbols[ends - 1] = 1
+        group_ends = ends[np.append(groups[1:] != groups[:-1], True)]
+        symbols[group_ends - 1] = 0
+        order = sort_suffixes(symbols, np.concatenate([[0], group_ends]))
+        order = order[starts[order]]
     above, below = order[:-1], order[1:]
     windows = np.lib.stride_tricks.sliding_window_view(data, length)
     equal = np.zeros(len(above), dtype=bool)
@@ -89,13 +102,16 @@ def _repeated_windows(texts: list[bytes], groups: np.ndarray, length: int) -> np
     return repeated
 
 
-def compare_pieces(length: int):
+_WINDOWS = RollingHash(8)
+
+
+def compare_pieces(length: int, by_hash: bool):
     """For ``mapInArrow`` over rows sorted by anchor: the repeated windows of each piece, as ranges."""
 
     def ranges(batch: pa.Table) -> pa.RecordBatch:
         texts = batch.column("piece").to_pylist()
         anchors = batch.column("anchor").to_numpy()
-        repeated = _repeated_windows(texts, anchors, length)
+        repeated = _repeated_windows(texts, anchors, length, by_hash)
         edges = np.diff(np.concatenate([[False], repeated, [False]]).astype(np.int8))
         first, last = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
         begins = np.cumsum([0] + [len(t) + 1 for t in texts])
@@ -126,48 +142,42 @@ def compare_pieces(length: int):
     return run
 
 
-def repeated_ranges(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR,
-                    most_pieces: int = MOST_PIECES) -> DataFrame:
+def repeated_ranges(docs: DataFrame, length: int = LENGTH, anchors: tuple[int, ...] = ANCHORS,
+                    most_sorted: int = MOST_SORTED, most_pieces: int = MOST_PIECES) -> DataFrame:
     """``(doc_id, first, last)``: ranges of window starts whose ``length`` bytes also start elsewhere."""
     key = ["anchor", "high", "low"]
-    pieces = stored(docs.mapInArrow(find_pieces(length, anchor), PIECES), "pieces")
-    shared = pieces.groupBy("anchor").agg(F.count("*").alias("n"), F.max("loops").alias("any_loops"))
-    shared = shared.where("n > 1 or any_loops").select("anchor")
-    pieces = stored(pieces.join(shared, "anchor"), "shared-pieces")
-    kinds = pieces.groupBy(*key).agg(
-        F.count("*").alias("copies"), F.max("loops").alias("loops"),
-        F.min(F.struct("doc_id", "start", "windows")).alias("at"),
-    )
-    copied = pieces.join(kinds.where("copies > 1").select(*key), key).select(
-        "doc_id", F.col("start").alias("first"), (F.col("start") + F.col("windows")).alias("last"))
-    mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.max("loops").alias("any_loops"))
-    mixed = mixed.where("kinds > 1 or any_loops").select("anchor", "kinds")
-    unsure = kinds.join(mixed, "anchor").select("anchor", "kinds", "at.*")
-    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    unsure = stored(
-        unsure.join(texts, null_safe(unsure, texts)).select(
-            "anchor", "kinds", unsure["doc_id"], "start",
-            F.expr(f"substring(text, start + 1, windows + {length - 1})").alias("piece")),
-        "unsure-pieces")
-    sorted_together = (
-        unsure.where(F.col("kinds") <= most_pieces)
-        .repartition("anchor").sortWithinPartitions("kinds", "anchor")
-        .mapInArrow(compare_pieces(length), "doc_id long, first int, last int")
-    )
-    # The place of a piece stands for its document here, so that ranges can be moved back.
-    crowded = unsure.where(F.col("kinds") > most_pieces).select(
-        F.struct("doc_id", "start").alias("place"), F.col("piece").alias("text"))
-    return copied.unionByName(sorted_together).unionByName(_crowded_ranges(crowded, length))
-
-
-def _crowded_ranges(crowded: DataFrame, length: int) -> DataFrame:
-    """Repeated windows of pieces whose anchor is too frequent to sort: equal windows are counted."""
-    windows = crowded.select(
-        "place.*", F.explode(F.expr(f"sequence(0, length(text) - {length})")).alias("offset"), "text"
-    ).select("doc_id", (F.col("start") + F.col("offset")).alias("first"),
-             F.expr(f"unhex(md5(substring(text, offset + 1, {length})))").alias("window"))
-    repeated = windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
-    return windows.join(repeated, "window").select("doc_id", "first", (F.col("first") + 1).alias("last"))
+    texts, found = docs.select("doc_id", "text", F.lit(0).alias("start")), []
+    for anchor in anchors:
+        again = bool(found)
+        pieces = stored(texts.mapInArrow(find_pieces(length, anchor, again), PIECES), "pieces")
+        shared = pieces.groupBy("anchor").agg(F.count("*").alias("n"), F.max("loops").alias("any_loops"))
+        shared = shared.where("n > 1 or any_loops").select("anchor")
+        pieces = stored(pieces.join(shared, "anchor"), "shared-pieces")
+        kinds = pieces.groupBy(*key).agg(
+            F.count("*").alias("copies"), F.max("loops").alias("loops"),
+            F.min(F.struct("doc_id", "start", "windows")).alias("at"), F.first("piece").alias("piece"))
+        found.append(pieces.join(kinds.where("copies > 1").select(*key), key).select(
+            "doc_id", F.col("start").alias("first"), (F.col("start") + F.col("windows")).alias("last")))
+        if anchor == length:
+            break
+        mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.max("loops").alias("any_loops"))
+        mixed = mixed.where("kinds > 1 or any_loops").select("anchor", "kinds")
+        unsure = kinds.join(mixed, "anchor").select("anchor", "kinds", "at.*", "piece")
+        if not again:
+            whole = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
+            unsure = unsure.join(whole, null_safe(unsure, whole)).select(
+                "anchor", "kinds", unsure["doc_id"], "start",
+                F.expr(f"substring(text, start + 1, windows + {length - 1})").alias("piece"))
+        unsure = stored(unsure.select("anchor", "kinds", "doc_id", "start", "piece"), "unsure-pieces")
+        few = F.col("kinds") <= most_sorted
+        for some, by_hash in ((few, False), (~few & (F.col("kinds") <= most_pieces), True)):
+            found.append(
+                unsure.where(some).repartition("anchor").sortWithinPartitions("kinds", "anchor")
+                .mapInArrow(compare_pieces(length, by_hash), "doc_id long, first int, last int"))
+        texts = unsure.where(F.col("kinds") > most_pieces).select("doc_id", "piece", "start")
+        if texts.isEmpty():
+            break
+    return reduce(DataFrame.unionByName, found)
 
 
 def cut_out(length: int):
@@ -198,8 +208,8 @@ def cut_out(length: int):
     return run
 
 
-def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR,
-                          most_pieces: int = MOST_PIECES) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, anchors: tuple[int, ...] = ANCHORS,
+                          most_sorted: int = MOST_SORTED, most_pieces: int = MOST_PIECES) -> DataFrame:
     """Each document without the bytes under any window of ``length`` bytes that occurs twice.
 
     Takes ``doc_id`` and ``text`` (UTF-8; null counts as empty) and returns ``doc_id, n_bytes,
@@ -209,7 +219,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, anchor: int = A
     are removed alike: each loses what any of them repeats.
     """
     docs = id_and_text(docs)
-    ranges = repeated_ranges(docs, length, anchor, most_pieces)
+    ranges = repeated_ranges(docs, length, anchors, most_sorted, most_pieces)
     by_doc = ranges.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
     marked = docs.join(by_doc, null_safe(docs, by_doc), "left").select(
         docs["doc_id"], F.col("text").cast("binary").alias("text"), "ranges")
