@@ -82,9 +82,10 @@ def directory(keys: DataFrame, most: int = BUCKET_KEYS) -> np.ndarray:
             # Split every bucket of the level above that is too full.
             sums: dict[int, int] = {}
             for value, count in counts.items():
-                parent = value >> (step - bits + 1)
+                # Prefixes are signed as keys are; buckets are numbered from the lowest key on.
+                parent = (value + (1 << (depth + step - 1))) >> (step - bits + 1)
                 sums[parent] = sums.get(parent, 0) + count
-            bounds.update((2 * p + 1) << (64 - depth - bits) for p, count in sums.items() if count > most)
+            bounds.update(((2 * p + 1) << (64 - depth - bits)) - 2**63 for p, count in sums.items() if count > most)
         full = [value for value, count in counts.items() if count > most]
         depth += step
         if not full:

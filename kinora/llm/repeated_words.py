@@ -59,7 +59,7 @@ def sketch_partition(length: int, anchor: int, parts: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [cut(block)[3] for block in text_blocks(batch.column(0))]
+            found = [pieces for block in text_blocks(batch.column(0)) if len((pieces := cut(block)[3]).anchor)]
             if not found:
                 continue
             anchors = np.concatenate([np.concatenate([p.anchor, p.anchor[p.loops]]) for p in found])
@@ -67,9 +67,10 @@ def sketch_partition(length: int, anchor: int, parts: int):
                 raised = np.sort(_counters(anchors, row, parts))
                 part, at = np.unique(raised // PART, return_index=True)
                 lists = np.split((raised % PART).astype(np.int32), at[1:])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array((part + row * parts).astype(np.int32)), pa.array([x.tobytes() for x in lists], pa.binary())],
-                    names=["part", "raised"])
+                yield pa.RecordBatch.from_arrays([
+                    pa.array((part + row * parts).astype(np.int32)),
+                    pa.array([x.tobytes() for x in lists], pa.binary()),
+                ], names=["part", "raised"])
 
     return run
 

@@ -15,11 +15,14 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the shared work folder and read it back.
 
-    This cuts the lineage: later steps, and repeats after a lost executor, read the files.
+    This cuts the lineage: later steps, and repeats after a lost executor, read the files. The
+    shuffle files behind ``df`` are then useless, and Spark removes them once the driver's garbage
+    collector finds that nothing refers to them.
     """
     spark = df.sparkSession
     path = work_path(spark, name, fresh=True)
     df.write.parquet(path)
+    spark.sparkContext._jvm.System.gc()
     return spark.read.schema(df.schema).parquet(path)
 
 
