@@ -31,6 +31,8 @@ SURE = 0.95
 #: Share of the toxic documents from which on a form that is sure is toxic, whatever else explains them.
 COMMON = 0.03
 ROUNDS = 50
+#: Words of the sample that are worked on at once.
+SLICE = 200_000
 #: From this score on, a document counts as toxic; words do from one half.
 TOXIC = 0.7
 
@@ -129,9 +131,14 @@ class ToxicityModel:
         return marginals(self.weights[features].sum(axis=1) + self.bias, opens[:-1], self.links)[0]
 
 
-def explain(features: np.ndarray, doc: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """The forms that make documents toxic: those that explain most of them, one after the other."""
-    pairs = np.unique(np.repeat(doc, features.shape[1]).astype(np.int64) * BUCKETS + features.ravel())
+def explain(features: np.ndarray, doc: np.ndarray, toxic: np.ndarray, slices: list[tuple[int, int]]) -> np.ndarray:
+    """The forms that make documents toxic: those that explain most of them, one after the other.
+
+    ``slices`` cut the words between documents.
+    """
+    pairs = np.concatenate([
+        np.unique(np.repeat(doc[a:b], features.shape[1]).astype(np.int64) * BUCKETS + features[a:b].ravel())
+        for a, b in slices])
     pair_doc, form = pairs // BUCKETS, pairs % BUCKETS
     bad = toxic[pair_doc]
     in_toxic, in_clean = (np.bincount(form[x], minlength=BUCKETS) for x in (bad, ~bad))
@@ -161,7 +168,9 @@ def fit_toxicity(features: np.ndarray, bounds: np.ndarray, toxic: np.ndarray) ->
     if not len(features) or not toxic.any():
         return model
     doc = np.repeat(np.arange(len(toxic)), np.diff(bounds))
-    chosen = explain(features, doc, toxic)
+    cuts = np.unique(np.append(bounds[np.searchsorted(bounds, np.arange(0, len(features), SLICE))], len(features)))
+    slices = list(zip(cuts.tolist(), cuts[1:].tolist()))
+    chosen = explain(features, doc, toxic, slices)
     tags = (chosen[features].any(axis=1) & toxic[doc]).astype(np.int64)
     # Other beginnings would only pass on what is known of one word to others that start alike.
     fixed = np.flatnonzero(~chosen[BUCKETS // 2:]) + BUCKETS // 2
@@ -173,12 +182,16 @@ def fit_toxicity(features: np.ndarray, bounds: np.ndarray, toxic: np.ndarray) ->
     parameters[-5] = model.bias
     slope, power = np.zeros(len(parameters)), np.zeros(len(parameters))
     for step in range(1, ROUNDS + 1):
-        logits = parameters[features].sum(axis=1) + parameters[-5]
-        chance, pairs = marginals(logits, opens, parameters[-4:].reshape(2, 2))
-        error = tags - chance
-        gradient = np.concatenate([
-            sum(np.bincount(features[:, i], error, BUCKETS) for i in range(features.shape[1])),
-            [error.sum()], (seen - pairs).ravel()]) - 1e-3 * parameters
+        gradient = -1e-3 * parameters
+        gradient[-4:] += seen.ravel()
+        for a, b in slices:
+            own = features[a:b]
+            logits = parameters[own].sum(axis=1) + parameters[-5]
+            chance, pairs = marginals(logits, opens[a:b], parameters[-4:].reshape(2, 2))
+            error = tags[a:b] - chance
+            gradient[:BUCKETS] += np.bincount(own.ravel(), np.repeat(error, own.shape[1]), BUCKETS)
+            gradient[-5] += error.sum()
+            gradient[-4:] -= pairs.ravel()
         gradient[fixed] = 0
         slope = 0.9 * slope + 0.1 * gradient
         power = 0.99 * power + 0.01 * gradient**2
