@@ -7,6 +7,7 @@ need a minimum or a count use ``groupBy`` so hot users are combined map-side.
 
 from __future__ import annotations
 
+import math
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
@@ -156,16 +157,35 @@ def eval_transitions(split: DataFrame, width: int = 10) -> DataFrame:
     ).where(F.col("step") >= 2)
 
 
+def discounted_returns(steps: DataFrame, gamma: float, block: int = 256) -> DataFrame:
+    """``steps`` with ``ret``: the discounted sum of rewards from each step to its segment's end.
+
+    A segment is one ``(user_id, _seg)``, whose steps follow each other from ``_s0`` on.
+    """
+    keys, offset = ["user_id", "_seg"], F.col("step") - F.col("_s0")
+    s = steps.withColumn("_b", F.floor(offset / block)).withColumn("_o", offset % block)
+    disc = F.pow(F.lit(gamma), F.col("_o").cast("double"))
+    backwards = Window.partitionBy(*keys, "_b").orderBy(F.col("_o").desc())
+    s = s.withColumn("_own", F.sum(F.col("reward") * disc).over(backwards) / disc)
+    # A block counts gamma^block times what the one before it does, so far ones vanish.
+    whole = gamma ** block
+    reach = Window.unboundedFollowing if whole > 0.99 else int(45 / -math.log(max(whole, 1e-19))) + 1
+    later = Window.partitionBy(*keys).orderBy("_b").rowsBetween(1, reach)
+    heads = s.where(F.col("_o") == 0).select(*keys, "_b", F.aggregate(
+        F.reverse(F.collect_list("_own").over(later)), F.lit(0.0), lambda acc, x: x + acc * whole).alias("_next"))
+    rest = F.pow(F.lit(gamma), (F.lit(block) - F.col("_o")).cast("double")) * F.col("_next")
+    return s.join(heads, [*keys, "_b"]).withColumn("ret", F.col("_own") + rest).drop("_b", "_o", "_own", "_next")
+
+
 def train_transitions(split: DataFrame, width: int = 10, gap: int = 3600, gamma: float = 0.99) -> DataFrame:
     """Next-item transitions over train rows with rewards, ``done`` flags and discounted returns.
 
     ``done`` is 1 on a user's last train row and on a row that opens a new
     session. ``ret`` is the discounted sum of rewards up to the segment's
-    ``done`` row: with ``s`` the segment's first step, it is the segment's
-    remaining sum of ``reward·gamma^(j-s)`` divided by ``gamma^(i-s)``. Segment
-    numbers and sums are keyed running totals over a narrow (user, step)
-    table, so long users are split over many tasks; the item states are
-    joined on at the end.
+    ``done`` row. Segments are cut into blocks of steps: sums run backwards
+    inside a block, and what follows the block is carried back into it, so
+    long segments keep their precision and are split over many tasks. The
+    item states are joined on at the end.
     """
     train = split.where(F.col("split") == "train").withColumn("step", F.col("position").cast("int")).select(
         "user_id", "step", "item_id", "btag", "ts", "n_train")
@@ -177,12 +197,7 @@ def train_transitions(split: DataFrame, width: int = 10, gap: int = 3600, gamma:
     seg = blocked_prefix_sum(t, ["user_id"], "step", "done", "_seg")
     seg_start = seg.groupBy("user_id", "_seg").agg(F.min("step").alias("_s0"))
     seg = seg.join(seg_start, ["user_id", "_seg"])
-    disc = F.pow(F.lit(gamma), (F.col("step") - F.col("_s0")).cast("double"))
-    seg = seg.withColumn("_v", F.col("reward") * disc).withColumn("_sp", F.col("step") - F.col("_s0") + 1)
-    v = blocked_prefix_sum(seg, ["user_id", "_seg"], "_sp", "_v", "_before__v")
-    totals = v.groupBy("user_id", "_seg").agg(F.sum("_v").alias("_tot"))
-    ret = v.join(totals, ["user_id", "_seg"]).select(
-        "user_id", "step", "done", "reward", ((F.col("_tot") - F.col("_before__v")) / disc).alias("ret"))
+    ret = discounted_returns(seg, gamma).select("user_id", "step", "done", "reward", "ret")
     states = previous_items(train, "step", width).drop("_prev_ts")
     items = train.select("user_id", "step", F.col("item_id").alias("action"))
     return ret.join(items, ["user_id", "step"]).join(states, ["user_id", "step"]).select(

@@ -127,8 +127,8 @@ def region_children(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("parent").alias("parent_code"), "code", "name")
 
 
-def region_paths(spark: SparkSession, data_dir: str, max_depth: int = 64) -> DataFrame:
-    """Full top-down path of every region, one join round per tree level.
+def region_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full top-down path of every region, one join round for each level that the tree has.
 
     Rows not reached from a top-level region (missing parent or a loop) get
     nulls. Each round's frontier is checkpointed to keep lineage short.
@@ -138,7 +138,7 @@ def region_paths(spark: SparkSession, data_dir: str, max_depth: int = 64) -> Dat
     frontier = d.where(F.col("parent").isNull()).select(
         "code", F.lit(1).alias("depth"), F.col("name").alias("path"), F.col("code").alias("top_code"))
     levels = [frontier]
-    for _ in range(max_depth):
+    while True:
         nxt = d.join(frontier.select(F.col("code").alias("parent"), F.col("depth").alias("_d"),
                                      F.col("path").alias("_p"), "top_code"), "parent").select(
             "code", (F.col("_d") + 1).alias("depth"), F.concat_ws("-", "_p", "name").alias("path"), "top_code")

@@ -201,7 +201,9 @@ def chat_request_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     nums = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit("[0-9]+"), 0)
     req = conv.select("conv_id", "turn", nums.alias("_d")).select(
         "conv_id", "turn", (F.size("_d") == 2).alias("_ok2"),
-        F.get("_d", 0).try_cast("bigint").alias("user_id"), F.get("_d", 1).try_cast("bigint").alias("_n"))
+        F.get("_d", 0).try_cast("bigint").alias("user_id"),
+        # A count too long for a bigint asks for more films than any list has.
+        F.coalesce(F.get("_d", 1).try_cast("bigint"), F.lit(2**62)).alias("_n"))
     ranking = rating_model_report(spark, data_dir).select("user_id", "rank", "movie_id", "title")
     known = ranking.select("user_id").distinct().withColumn("_known", F.lit(True))
     req = req.join(known, "user_id", "left").withColumn(

@@ -180,8 +180,13 @@ def tag_weight_fold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_tag_weights(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Overwrite the tag table with the folded state."""
-    tag_weight_fold(spark, data_dir).write.mode("overwrite").parquet(out_dir)
+    """Overwrite the tag table with the folded state; each tag is as new as its last update."""
+    ev, tags = _events(spark, data_dir, *TAG_ACTIONS), read_table(spark, data_dir, "interest_tags")
+    movies, keys = _movies(spark, data_dir), ["user_id", "tag_type", "tag_name"]
+    updates = T.activity_updates(ev, movies).unionByName(T.profile_updates(ev, tags))
+    touched = updates.select(*keys, F.col("ts").alias("create_time")).unionByName(tags.select(*keys, "create_time"))
+    latest = touched.groupBy(*keys).agg(F.max("create_time").alias("create_time"))
+    T.fold_weights(T.start_state(tags), updates).join(latest, keys).write.mode("overwrite").parquet(out_dir)
 
 
 def tag_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

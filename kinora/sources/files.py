@@ -27,14 +27,14 @@ def write_snapshot(df: DataFrame, path: str, day: str, with_csv_twin: bool = Fal
 
     CSV cannot hold arrays, so array columns are written as comma-joined text in the twin.
     """
-    dated = df.withColumn("day", F.lit(day).cast("date"))
-    write_day_partitioned(dated, f"{path}/parquet")
+    # The day's own folder is overwritten, so that an empty rerun replaces the day too.
+    df.write.mode("overwrite").parquet(f"{path}/parquet/day={day}")
     if with_csv_twin:
-        flat = dated.select(*[
+        flat = df.select(*[
             F.array_join(F.col(f.name), ",").alias(f.name) if f.dataType.typeName() == "array" else F.col(f.name)
-            for f in dated.schema.fields
+            for f in df.schema.fields
         ])
-        write_day_partitioned(flat, f"{path}/csv", fmt="csv", header="true")
+        flat.write.mode("overwrite").option("header", "true").csv(f"{path}/csv/day={day}")
 
 
 def read_snapshot(spark: SparkSession, path: str, day: str) -> DataFrame:

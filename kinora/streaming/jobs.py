@@ -59,17 +59,21 @@ def behavior_stream_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ click windows
 
-def click_window_stream(events: DataFrame, window: int = 300, slide: int = 60, late: str = "1 day") -> DataFrame:
-    """Recommended-browse counts per sliding window on event time."""
+def click_window_stream(events: DataFrame, window: int = 300, slide: int = 60, late: str | None = None) -> DataFrame:
+    """Recommended-browse counts per sliding window on event time.
+
+    Late clicks count like any other. ``late`` bounds the state instead, at the price of dropping
+    clicks that come later than that.
+    """
     clicks = (events.where((F.lower(F.trim("action")) == "browse") & F.coalesce(F.col("from_rcmd"), F.lit(False)))
-              .select("event_id", F.col("ts").cast("timestamp").alias("ets"))
-              .withWatermark("ets", late).dropDuplicates(["event_id", "ets"]))
+              .select("event_id", F.col("ts").cast("timestamp").alias("ets")))
+    clicks = (clicks.withWatermark("ets", late) if late else clicks).dropDuplicates(["event_id", "ets"])
     return clicks.groupBy(F.window("ets", f"{window} seconds", f"{slide} seconds")).agg(
         F.count(F.lit(1)).alias("clicks")).select(
         F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "clicks")
 
 
-def start_click_counts(spark, data_dir, out, checkpoint, once=True, late: str = "1 day"):
+def start_click_counts(spark, data_dir, out, checkpoint, once=True, late: str | None = None):
     counts = click_window_stream(stream_table(spark, data_dir, "site_events"), late=late)
     writer = (counts.writeStream.outputMode("update").foreachBatch(batch_writer(out, "json"))
               .option("checkpointLocation", checkpoint))
@@ -149,10 +153,12 @@ def shopper_stream_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ approximate cardinalities
 
-def start_cardinality_sketch(spark, data_dir, out, checkpoint, once=True, rsd: float = 0.01):
+def start_cardinality_sketch(spark, data_dir, out, checkpoint, once=True, log_buckets: int = 14):
     src = stream_table(spark, data_dir, "shop_behavior")
     est = _unpivot_text(src, src.columns, False).groupBy("column").agg(
-        F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("value", rsd).alias("approx_distinct"))
+        F.count(F.lit(1)).alias("rows"),
+        # Small counts are exact: a sketch lists its values until it fills.
+        F.hll_sketch_estimate(F.hll_sketch_agg("value", log_buckets)).alias("approx_distinct"))
     writer = (est.writeStream.outputMode("complete").foreachBatch(batch_writer(out))
               .option("checkpointLocation", checkpoint))
     return run_until_caught_up(writer) if once else writer.start()
