@@ -149,7 +149,8 @@ def earlier_ranges(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR)
     """``(doc_id, first, last)``: ranges of window starts whose words also start earlier."""
     sketch, parts = repeated_anchors(docs, length, anchor)
     shared = docs.sparkSession.sparkContext.broadcast(sketch)
-    pieces = stored(docs.mapInArrow(find_repeated(length, anchor, shared, parts), PIECES), "word-pieces")
+    # Read from the texts for either use: storing the pieces would take more room than the texts do.
+    pieces = docs.mapInArrow(find_repeated(length, anchor, shared, parts), PIECES)
     kinds = stored(pieces.groupBy("anchor", "high", "low").agg(
         F.count("*").alias("copies"), F.max("loops").alias("loops"), F.min(F.struct("doc_id", "start")).alias("at"),
         F.first("windows").alias("windows")), "word-piece-kinds")
@@ -174,7 +175,8 @@ def earlier_ranges(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR)
         .where(~F.struct("doc_id", "first").eqNullSafe(F.col("at")))
         .select("doc_id", "first", (F.col("first") + 1).alias("last"))
     )
-    return copied.unionByName(later)
+    # Stored one by one, so that the shuffle files of one are gone before the next needs room.
+    return stored(copied, "copied-ranges").unionByName(stored(later, "later-ranges"))
 
 
 def cut_words(length: int):
