@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kinora.llm.encoding import encoder, tokenizer_json
-from kinora.llm.tables import documents, id_and_text
+from kinora.llm.tables import documents, id_and_text, stored
 
 #: Lengths that are summed up within one group; groups are then summed up among each other.
 GROUP = 1 << 12
@@ -43,7 +43,7 @@ def context_limits(histogram: DataFrame) -> DataFrame:
     has left, and ``share_within`` is the share of documents that fit. A limit between two lengths
     cuts what the next lower one cuts.
     """
-    rows = histogram.select(
+    rows = stored(histogram, "lengths").select(
         "length", "documents", (F.col("length") * F.col("documents")).alias("tokens"),
         F.floor(F.col("length") / GROUP).alias("group"))
     above = Window.partitionBy("group").orderBy(F.desc("length")).rowsBetween(Window.unboundedPreceding, -1)
