@@ -247,3 +247,31 @@ def live_comments_after(events: DataFrame) -> DataFrame:
     """Accepted comments not deleted by a later author uncomment (replay semantics)."""
     comments = accepted_comments(events)
     return comments.join(author_deletions(events, comments), "comment_id", "left_anti")
+
+
+def activity_feeds(events: DataFrame, movies: DataFrame, latest_likes: int = 5) -> DataFrame:
+    """Likes, comments, searches and views of each user as ``(user_id, feed, position, ...)``, newest first.
+
+    Of the likes only the last ``latest_likes`` films are shown, each by its last like row. Positions
+    come from a keyed scan, so a user with very many events is spread over many tasks.
+    """
+    from kinora.operators.common import rank_within_key
+
+    newest = [F.col("ts").desc(), F.col("event_id").desc()]
+    likes = like_rows(events).join(movies.select("movie_id").distinct(), "movie_id", "left_semi").groupBy(
+        "user_id", "movie_id").agg(F.count("*").alias("n"), F.max(_order_key()).alias("last")).where("n % 2 = 1")
+    likes = top_k_per_key(likes.select("user_id", "movie_id", "last.*"), "user_id", newest, latest_likes, "position")
+
+    def feed(rows: DataFrame, name: str, movie_id: str | None, text: str | None) -> DataFrame:
+        return rows.select(
+            "user_id", F.lit(name).alias("feed"), "event_id", "ts",
+            (F.col(movie_id) if movie_id else F.lit(None).cast("bigint")).alias("movie_id"),
+            (F.col(text) if text else F.lit(None).cast("string")).alias("text"))
+
+    rest = feed(live_comments(events), "comment", "movie_id", "content").unionByName(
+        feed(events.where("action = 'search'"), "search", None, "search_key")).unionByName(
+        feed(events.where("action = 'browse' and movie_id is not null"), "view", "movie_id", None))
+    rest = rank_within_key(rest, ["user_id", "feed"], newest, "_k").withColumn("position", F.col("_k") + 1)
+    columns = ["user_id", "feed", F.col("position").cast("int"), "event_id", "ts", "movie_id", "text"]
+    likes = likes.withColumn("feed", F.lit("like")).withColumn("text", F.lit(None).cast("string"))
+    return likes.select(*columns).unionByName(rest.select(*columns))

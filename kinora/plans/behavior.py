@@ -264,6 +264,31 @@ def state_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return expand(t, model.userFactors, model.itemFactors, RECALL_MODEL[0])
 
 
+def state_vectors_table(spark: SparkSession, data_dir: str, width: int = 32) -> DataFrame:
+    """Transition states expanded to supplied user and item embeddings of ``width`` numbers."""
+    from kinora.operators.factorization import state_vectors as expand
+
+    def vectors(name: str, key: str) -> DataFrame:
+        filled = F.transform("vec", lambda x: F.coalesce(x, F.lit(0.0).cast("float")))
+        return read_table(spark, data_dir, name).where(F.size("vec") == width).select(
+            F.col(key).alias("id"), filled.alias("features"))
+
+    t = rl_transition_build(spark, data_dir).select("user_id", "step", "state")
+    return expand(t, vectors("user_vectors", "user_id"), vectors("item_vectors", "item_id"), width)
+
+
+def policy_training_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transitions in dense item codes, with each user's returns scaled to a length of one."""
+    return S.encode_transitions(rl_transition_build(spark, data_dir), item_vocabulary(spark, data_dir))
+
+
+def write_policy_training(spark: SparkSession, data_dir: str, out_dir: str, buckets: int = 64) -> None:
+    """The encoded transitions in files by bucket of users, and the item codes beside them."""
+    item_vocabulary(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/items")
+    rows = policy_training_export(spark, data_dir).withColumn("bucket", F.pmod(F.xxhash64("user_id"), F.lit(buckets)))
+    rows.write.mode("overwrite").partitionBy("bucket").parquet(f"{out_dir}/transitions")
+
+
 def off_policy_weights(spark: SparkSession, data_dir: str, k: int = 10, clip: float = 2.0) -> DataFrame:
     """Importance-weighted top-k objective per user over the train transitions.
 

@@ -207,6 +207,80 @@ def shopper_feature_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         "header", "true").csv(out)
 
 
+# ------------------------------------------------------------ hot topics
+
+FEED_SCHEMA = "msg_offset long, arrived timestamp_ntz, value string"
+TOPIC_POST_SCHEMA = ("hour timestamp_ntz, post_id long, "
+                     "latest struct<msg_offset: bigint, topic: string, heat: decimal(38,6)>, batch_id long")
+
+
+def start_topic_heat(spark, data_dir, out, checkpoint, once=True):
+    """Keep every batch's last record of each post and hour; batches are merged when topics are ranked."""
+    sink = batch_writer(out)
+    writer = (stream_table(spark, data_dir, "post_feed", schema=FEED_SCHEMA).writeStream
+              .foreachBatch(lambda batch, batch_id: sink(TX.hourly_topic_posts(batch), batch_id))
+              .option("checkpointLocation", checkpoint))
+    return run_until_caught_up(writer) if once else writer.start()
+
+
+def topic_heat_final(spark: SparkSession, out: str, k: int = 10) -> DataFrame:
+    posts = spark.read.schema(TOPIC_POST_SCHEMA).parquet(out)
+    return TX.rank_topics(posts.groupBy("hour", "post_id").agg(F.max("latest").alias("latest")), k)
+
+
+def topic_heat_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten hottest topics of every hour in the post stream."""
+    out, ck = _fresh(spark, "topic_heat")
+    start_topic_heat(spark, data_dir, out, ck)
+    return topic_heat_final(spark, out)
+
+
+# ------------------------------------------------------------ site events from a topic
+
+EVENT_SCHEMA = (
+    "event_id long, ts string, user_id long, cookie_uuid string, action string, movie_id long, from_rcmd boolean, "
+    "rating int, comment_id long, title string, content string, emotion int, search_type string, search_key string, "
+    "user_agent string, user_ip string, profile struct<gender: string, age: int, province: string, city: string, "
+    "district: string, prefers: string, hobbies: string>")
+
+
+def parse_site_messages(messages: DataFrame) -> DataFrame:
+    """``(value, event)`` for each JSON message; ``event`` is null without an id, a time or an action."""
+    event = F.from_json("value", EVENT_SCHEMA)
+    parsed = messages.select("value", event.alias("event")).withColumn(
+        "event", F.col("event").withField("ts", F.col("event.ts").try_cast("timestamp_ntz")))
+    whole = F.col("event.event_id").isNotNull() & F.col("event.ts").isNotNull() & F.col("event.action").isNotNull()
+    return parsed.select("value", F.when(whole, F.col("event")).alias("event"))
+
+
+def start_site_ingest(messages: DataFrame, out: str, checkpoint: str, once: bool = True):
+    """Write a stream of JSON messages (``value``) to an event log by day; unreadable ones go to a quarantine."""
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        parsed = parse_site_messages(batch)
+        events = parsed.where("event is not null").select("event.*").dropDuplicates(["event_id"])
+        events.withColumn("day", F.to_date("ts")).write.mode("overwrite").partitionBy("day").parquet(
+            f"{out}/log/batch_id={batch_id}")
+        parsed.where("event is null").select("value").write.mode("overwrite").parquet(
+            f"{out}/quarantine/batch_id={batch_id}")
+
+    writer = messages.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    return run_until_caught_up(writer) if once else writer.start()
+
+
+def site_event_log(spark: SparkSession, out: str) -> DataFrame:
+    """Each event of the log once, however often its message came."""
+    schema = EVENT_SCHEMA.replace("ts string", "ts timestamp_ntz") + ", batch_id long, day date"
+    return spark.read.schema(schema).parquet(f"{out}/log").dropDuplicates(["event_id"]).drop("batch_id", "day")
+
+
+def ingest_site_topic(spark: SparkSession, messages: DataFrame) -> DataFrame:
+    """The event log after all ``messages`` have been read, in a fresh work folder."""
+    out, ck = _fresh(spark, "site_topic")
+    start_site_ingest(messages, out, ck)
+    return site_event_log(spark, out)
+
+
 # ------------------------------------------------------------ post alerts
 
 ALERT_SCHEMA = "msg_offset long, post_id long, kind string, keyword string, heat double, sentiment int"
