@@ -194,8 +194,14 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, distance: int
     Of rows with the same id and text one stays. Rows without an id stay where no similar text has one.
     """
     near = near_duplicates(docs, shingle, distance)
-    first = stored(near.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct(), "kept-ids")
-    return docs.join(first, null_safe(docs, first), "left_semi").dropDuplicates(["doc_id", "text"])
+    kept = stored(near.groupBy("doc_id").agg(
+        F.count("*").alias("rows"), F.bool_or(F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("named"),
+    ).where("named").select("doc_id", "rows"), "kept-ids")
+    # The ids grow with the corpus, so they are never broadcast. Only rows whose id repeats are moved by their text.
+    once = kept.where("rows = 1").hint("merge")
+    more = kept.where("rows > 1")
+    return docs.join(once, null_safe(docs, once), "left_semi").unionByName(
+        docs.join(more, null_safe(docs, more), "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:

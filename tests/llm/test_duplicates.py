@@ -69,6 +69,12 @@ def test_near_duplicates(corpus):
     assert sorted(r[0] for r in rows_of(kept)) == sorted(set(first.values()))
 
 
+def test_repeated_ids_keep_each_text_once(spark):
+    rows = [(1, "alder birch"), (1, "alder birch"), (1, "cedar elm fir"), (2, "alder birch"), (3, "oak pine ivy")]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(rows_of(kept)) == [(1, "alder birch"), (1, "cedar elm fir"), (3, "oak pine ivy")]
+
+
 @pytest.mark.parametrize("most", [3, 20_000])
 def test_links_connect_whatever_the_bucket_size(spark, most):
     rng = np.random.default_rng(2)
