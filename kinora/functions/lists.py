@@ -1,9 +1,9 @@
 """List-valued text columns and set similarity.
 
 Catalog list columns hold Python-literal text such as ``['a', "b's", None]``.
-They are parsed JVM-side with ``from_json``: JSON with single quotes accepted
-is the same grammar once the bare ``None`` literal is rewritten as ``null``.
-Text that is null, empty or not a list parses to the empty list.
+They are parsed JVM-side: text that is a whole list is turned into JSON, with
+bare ``None`` as ``null``, and read with ``from_json``. Text that is null,
+empty or not a list parses to the empty list.
 """
 
 from __future__ import annotations
@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A bare None element of a Python list literal: preceded by '[' or ',' and
-# followed by ',' or ']' (quoted 'None' strings are not touched).
-_NONE_ELEMENT = r"([\[,]\s*)None(\s*(?=[,\]]))"
+_QUOTED = r"""'(?:[^'\\]|\\.)*+'|"(?:[^"\\]|\\.)*+\""""
+_LIST = rf"(?s)^\s*+\[(?:\s*+(?:{_QUOTED}|None|[-+]?\d[\d.]*+)\s*+(?:,|(?=\])))*+\s*+\]\s*+$"
+# Each match starts where the last one ended, so that quoted text is always skipped as a whole.
+_NEXT_NONE = rf"(?s)\G((?:{_QUOTED}|[^'\"N])*+)None"
+_NEXT_HEX_ESCAPE = r"(?s)\G((?:[^\\]|\\[^x])*+)\\x"
 
 
 def _col(c) -> Column:
@@ -26,8 +28,10 @@ def literal_list(c, distinct: bool = True, drop_nulls: bool = True) -> Column:
     By default None elements and repeats are dropped (first occurrence kept);
     null, empty or unreadable text gives ``[]``.
     """
-    text = F.regexp_replace(_col(c), _NONE_ELEMENT, "$1null$2")
-    parsed = F.from_json(text, "array<string>", {"allowSingleQuotes": "true", "mode": "PERMISSIVE"})
+    text = F.regexp_replace(F.when(F.rlike(_col(c), F.lit(_LIST)), _col(c)), _NEXT_NONE, "$1null")
+    text = F.regexp_replace(F.regexp_replace(text, _NEXT_HEX_ESCAPE, r"$1\\u00"), r",\s*\]\s*$", "]")
+    parsed = F.from_json(text, "array<string>", {
+        "allowSingleQuotes": "true", "allowBackslashEscapingAnyCharacter": "true", "allowUnquotedControlChars": "true"})
     if drop_nulls:
         parsed = F.array_compact(parsed)
     if distinct:

@@ -35,10 +35,11 @@ def test_literal_list_matches_python_literals(spark, data_root, sub):
 
 def test_literal_list_odd_rows(spark):
     # Made-up list texts covering quotes, None, repeats and unreadable text.
-    texts = ["['a', None, \"b's\", 'a']", "", None, "[]", "['x',", "{'a': 1}"]
+    texts = ["['a', None, \"b's\", 'a']", "", None, "[]", "['x',", "{'a': 1}", "['a, None, b']", "['a',]", "['a'] junk",
+             "['a'] ['b']", r"['it\'s', 'caf\xe9', None]", "['" + "long, None, " * 20_000 + "']"]
     df = spark.createDataFrame([(t,) for t in texts], "s string")
     got = [list(r[0]) for r in df.select(literal_list("s")).collect()]
-    assert got == [["a", "b's"], [], [], [], [], []]
+    assert got == [["a", "b's"], [], [], [], [], [], ["a, None, b"], ["a"], [], [], ["it's", "caf\u00e9"], ["long, None, " * 20_000]]
 
 
 def test_comma_list(spark):
