@@ -261,7 +261,7 @@ def state_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
     model = behavior_model(spark, data_dir)
     t = rl_transition_build(spark, data_dir).select("user_id", "step", "state")
-    return expand(t, model.userFactors, model.itemFactors, RECALL_MODEL[0])
+    return expand(t, model.user_factors, model.item_factors, RECALL_MODEL[0])
 
 
 def state_vectors_table(spark: SparkSession, data_dir: str, width: int = 32) -> DataFrame:
@@ -330,7 +330,7 @@ def q_targets(spark: SparkSession, data_dir: str, k: int = 10, gamma: float = 0.
     m1 = MF.fit_als(scores, rank, iters, reg, seed=1, item_col="item_id", rating_col="score")
     m2 = MF.fit_als(scores, rank, iters, reg, seed=2, item_col="item_id", rating_col="score")
     cand = MF.recommend_for_users(m1, k, item_out="movie_id").select("user_id", "movie_id", F.col("score").alias("q1"))
-    q2 = MF.score_pairs_from_factors(cand.select("user_id", "movie_id"), m2.userFactors, m2.itemFactors)
+    q2 = MF.score_pairs_from_factors(cand.select("user_id", "movie_id"), m2.user_factors, m2.item_factors)
     cand = cand.join(q2.withColumnRenamed("score", "q2"), ["user_id", "movie_id"]).select(
         "user_id", F.col("movie_id").alias("action"), "q1", F.coalesce("q2", F.lit(0.0)).alias("q2"))
     tr = rl_transition_build(spark, data_dir).select("user_id", "step", "action", "reward", "done")

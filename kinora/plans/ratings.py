@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -134,7 +133,7 @@ def rating_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def save_rating_model(spark: SparkSession, data_dir: str, path: str) -> str:
     """Fit the report model and save it so later jobs score without refitting."""
-    _report_model(spark, data_dir).write().overwrite().save(path)
+    _report_model(spark, data_dir).save(path)
     return path
 
 
@@ -147,10 +146,10 @@ def movie_audience(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame
 
 def score_missing_ratings(spark: SparkSession, data_dir: str, model_path: str) -> DataFrame:
     """Predicted scores for the (user, film) pairs whose external rating is missing."""
-    model = ALSModel.load(model_path)
+    model = MF.FactorModel.load(spark, model_path)
     pairs = read_table(spark, data_dir, "public_ratings").where(F.col("rating").isNull()).select(
         "user_id", "movie_id").distinct()
-    return MF.score_pairs_from_factors(pairs, model.userFactors, model.itemFactors)
+    return MF.score_pairs_from_factors(pairs, model.user_factors, model.item_factors)
 
 
 def stored_factor_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,8 +203,10 @@ def chat_request_answers(spark: SparkSession, data_dir: str) -> DataFrame:
         F.get("_d", 0).try_cast("bigint").alias("user_id"),
         # A count too long for a bigint asks for more films than any list has.
         F.coalesce(F.get("_d", 1).try_cast("bigint"), F.lit(2**62)).alias("_n"))
-    ranking = rating_model_report(spark, data_dir).select("user_id", "rank", "movie_id", "title")
-    known = ranking.select("user_id").distinct().withColumn("_known", F.lit(True))
+    model = _report_model(spark, data_dir)
+    asked = req.where("_ok2 and user_id is not null").select("user_id").distinct()
+    ranking = _with_titles(MF.recommend_for_users(model, 10, asked), read_table(spark, data_dir, "movies"))
+    known = model.users.select(F.col("id").alias("user_id"), F.lit(True).alias("_known"))
     req = req.join(known, "user_id", "left").withColumn(
         "status", F.when(~F.col("_ok2"), F.lit("malformed")).when(F.col("_known").isNull(), F.lit("unknown"))
         .otherwise(F.lit("ok")))
@@ -231,10 +232,10 @@ def training_log(spark: SparkSession, data_dir: str, folds: int = 3, batches: in
         train = r.where(F.col("fold") != e)
         test = r.where(F.col("fold") == e)
         model = MF.fit_als(train, rank, iters, reg)
-        pred = model.transform(test.select(F.col("user_id").cast("int").alias("user"),
-                                           F.col("movie_id").cast("int").alias("item"), "rating"))
-        loss = pred.groupBy(F.col("user").cast("bigint").alias("user_id")).agg(
-            F.avg((F.col("prediction") - F.col("rating")) ** 2).alias("mse_loss"))
+        scores = MF.score_pairs_from_factors(
+            test.select("user_id", "movie_id").distinct(), model.user_factors, model.item_factors)
+        loss = test.join(scores, ["user_id", "movie_id"]).groupBy("user_id").agg(
+            F.avg((F.col("score") - F.col("rating")) ** 2).alias("mse_loss"))
         recs = MF.recommend_for_users(model, k, test.select("user_id").distinct())
         ranking = MF.ndcg_hits(recs, test)
         per_user = test.select("user_id").distinct().join(loss, "user_id", "left").join(ranking, "user_id", "left")

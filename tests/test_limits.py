@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from kinora.functions.csvtext import csv_fields
 from kinora.operators.catalog import release_dates
+from kinora.operators.factorization import FactorModel, fit_als, recommend_for_items, recommend_for_users
 from kinora.operators.sequences import discounted_returns
 from kinora.plans.accounts import region_paths
 from kinora.plans.catalog import write_catalog_export
@@ -72,3 +73,23 @@ def test_written_tags_can_be_folded_again(spark, sf001, tmp_path):
     write_tag_weights(spark, sf001, str(tmp_path / "tags"))
     written = spark.read.parquet(str(tmp_path / "tags"))
     assert written.count() == tag_weight_fold(spark, sf001).count() and "create_time" in written.columns
+
+
+def test_factor_model_with_long_ids(spark, tmp_path):
+    users, films = [3_000_000_000 + u for u in range(6)], [2**40 + f for f in range(5)]
+    rows = [(u, f, float((u + f) % 5 + 1)) for u in users for f in films if (u + f) % 4]
+    model = fit_als(spark.createDataFrame([*rows, (None, films[0], 1.0)], "user_id long, movie_id long, rating double"), 3, 3)
+    model.save(str(tmp_path / "model"))
+    model = FactorModel.load(spark, str(tmp_path / "model"))
+    u = {r.id: r.features for r in model.user_factors.collect()}
+    f = {r.id: r.features for r in model.item_factors.collect()}
+    assert set(u) == set(users) and set(f) == set(films)
+    wanted = spark.createDataFrame([(users[1],), (7,)], "user_id long")
+    some = recommend_for_users(model, 2, wanted).collect()
+    assert {(r.user_id, r["rank"]) for r in some} == {(users[1], 1), (users[1], 2)}
+    lists = recommend_for_users(model, 5).collect() + recommend_for_items(model, 6).collect()
+    assert len(lists) == 60
+    for r in some + lists:
+        assert abs(r.score - sum(a * b for a, b in zip(u[r.user_id], f[r.movie_id]))) < 1e-4
+    best = {r.user_id: r.movie_id for r in lists[:30] if r["rank"] == 1}
+    assert all(best[x] == max(f, key=lambda i: sum(a * b for a, b in zip(u[x], f[i]))) for x in users)
