@@ -15,7 +15,8 @@ side by side; here only the text that can hold repeats is sorted, in many small
    same neighbours.
 4. An anchor with more pieces than a task should hold, such as a phrase in a third of all
    documents, is cut again with longer anchors, at last with the whole window as its anchor.
-   Equal windows are then identical pieces, which Spark counts with partial aggregation.
+   A piece is then one window, or a run of one byte, all of whose windows are equal. Spark
+   counts such pieces by their first window, with partial aggregation.
 """
 
 from __future__ import annotations
@@ -60,7 +61,9 @@ def find_pieces(length: int, anchor: int, with_text: bool):
                 found = cut_pieces(hashes.windows(hashes.prefix(block.data), anchor), block.offsets, anchor, length)
                 text = block.data.tobytes()
                 texts = [text[a:b] for a, b in zip(found.first.tolist(), (found.last + length - 1).tolist())]
-                keys = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, texts)), dtype=np.int64).reshape(-1, 2)
+                # All windows of a piece are equal if they are their own anchors, however many it has.
+                named = [t[:length] for t in texts] if anchor == length else texts
+                keys = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, named)), dtype=np.int64).reshape(-1, 2)
                 row = block.first_row + found.doc
                 start = found.first - block.offsets[found.doc] + batch.column(2).to_numpy()[row]
                 yield pa.RecordBatch.from_arrays([
@@ -156,7 +159,8 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH, anchors: tuple[int, .
         kinds = pieces.groupBy(*key).agg(
             F.count("*").alias("copies"), F.max("loops").alias("loops"),
             F.min(F.struct("doc_id", "start", "windows")).alias("at"), F.first("piece").alias("piece"))
-        found.append(pieces.join(kinds.where("copies > 1").select(*key), key).select(
+        repeated = kinds.where("copies > 1 or loops" if anchor == length else "copies > 1")
+        found.append(pieces.join(repeated.select(*key), key).select(
             "doc_id", F.col("start").alias("first"), (F.col("start") + F.col("windows")).alias("last")))
         if anchor == length:
             break

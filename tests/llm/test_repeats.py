@@ -39,6 +39,14 @@ def test_repeated_bytes(corpus, most):
         assert found[doc_id][1:] == (len(text), sum(gone), spans, kept)
 
 
+@pytest.mark.parametrize("runs", [(250, 300, 400), (250,), (200, 300), (200,)])
+def test_runs_of_one_byte(spark, runs):
+    texts = [f"<{i}" + "-" * n + f"{i}>" for i, n in enumerate(runs)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = {r[0]: r[4] for r in rows_of(remove_repeated_bytes(docs, most_sorted=1, most_pieces=1))}
+    assert kept == {i: (t if runs == (200,) else t.replace("-", "")).encode() for i, t in enumerate(texts)}
+
+
 def test_repeated_words(corpus):
     found, seen = {r[0]: r for r in rows_of(remove_repeated_words(corpus))}, set()
     for doc_id, text in sorted((r[0], r[1] or "") for r in rows_of(corpus)):
