@@ -6,10 +6,14 @@ are looked up in the documents instead. Items are partitioned by size. Those of
 sketched by their smallest shingle hashes, as many as make it impossible that a document has enough
 of an item's shingles but none of its sketch. Documents with a sketched shingle are then compared
 with all shingles of the item.
+
+Items with too few words for a shingle, such as questions in scripts without spaces, are looked up
+by runs of letters instead.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -23,6 +27,8 @@ from kinora.llm.tables import documents, id_and_text, null_safe, stored
 from kinora.llm.textblocks import LOWER, NO_LETTERS, RollingHash, text_blocks, word_spans
 
 SHINGLE = 5
+#: Bytes of the letter shingles of items with fewer words: about as much text as five words are.
+LETTERS = 24
 SHARE = 0.8
 #: Shingles of the items that are broadcast at once; more items take more passes.
 MOST_SHINGLES = 2_000_000
@@ -31,6 +37,8 @@ SLOTS = 1 << 20
 
 MATCHES = "doc_id long, item_id long, shared int, shingles int"
 
+_log = logging.getLogger(__name__)
+
 
 def shingler(shingle: int):
     """Hashes of a block's word shingles, and the words' bounds by document.
@@ -47,18 +55,40 @@ def shingler(shingle: int):
     return run
 
 
-def list_shingles(shingle: int):
-    """For ``mapInArrow`` over ``(doc_id, text)``: the sorted hashes of each text's different shingles."""
-    hashes_of = shingler(shingle)
+def letter_shingler(letters: int):
+    """Hashes of a block's runs of ``letters`` bytes, and the bounds of the documents' letters.
+
+    Letters and digits count, whatever separates them; A-Z are read as a-z.
+    """
+    letters_hash = RollingHash(5)
+
+    def run(block) -> tuple[np.ndarray, np.ndarray]:
+        kept = ~NO_LETTERS[block.data]
+        bounds = np.concatenate([[0], np.cumsum(kept)])[block.offsets]
+        return letters_hash.windows(letters_hash.prefix(LOWER[block.data[kept]]), letters), bounds
+
+    return run
+
+
+def list_shingles(shingle: int, letters: int):
+    """For ``mapInArrow`` over ``(item_id, text)``: the sorted hashes of each text's different shingles.
+
+    Those of letters stand in for those of words where a text has none.
+    """
+    by_words, by_letters = shingler(shingle), letter_shingler(letters)
+
+    def own(found: tuple[np.ndarray, np.ndarray], width: int) -> list[bytes]:
+        hashes, bounds = found
+        return [np.unique(hashes[a:max(a, b - width + 1)]).tobytes() for a, b in zip(bounds, bounds[1:])]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column(1)):
-                hashes, bounds = hashes_of(block)
-                own = [np.unique(hashes[a:max(a, b - shingle + 1)]).tobytes() for a, b in zip(bounds, bounds[1:])]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(block.first_row, len(block)), pa.array(own, pa.binary())],
-                    names=["item_id", "hashes"])
+                words, runs = own(by_words(block), shingle), own(by_letters(block), letters)
+                yield pa.RecordBatch.from_arrays([
+                    batch.column(0).slice(block.first_row, len(block)), pa.array([not w for w in words]),
+                    pa.array([w or x for w, x in zip(words, runs)], pa.binary()),
+                ], names=["item_id", "by_letters", "hashes"])
 
     return run
 
@@ -88,9 +118,11 @@ def sketch_items(items: list[tuple[int | None, np.ndarray]], share: float) -> Sk
     return Sketches([i for i, _ in items], [h for _, h in items], probes[order], owners[order], slots)
 
 
-def search_documents(shared, shingle: int, share: float):
-    """For ``mapInArrow`` over ``(doc_id, text)``: the items that each document contains."""
-    hashes_of = shingler(shingle)
+def search_documents(shared, hashes_of, shingle: int, share: float):
+    """For ``mapInArrow`` over ``(doc_id, text)``: the items that each document contains.
+
+    ``hashes_of`` lists the shingles of a block, each ``shingle`` words or letters long.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sketches = shared.value
@@ -126,29 +158,43 @@ def search_documents(shared, shingle: int, share: float):
 
 
 def find_items(docs: DataFrame, items: DataFrame, shingle: int = SHINGLE, share: float = SHARE,
-               most_shingles: int = MOST_SHINGLES) -> DataFrame:
+               most_shingles: int = MOST_SHINGLES, letters: int = LETTERS) -> DataFrame:
     """``(doc_id, item_id, shared, shingles)``: items of which a document has enough different shingles.
 
-    ``items`` has ``item_id`` and ``text``. Texts with fewer than ``shingle`` words, nulls included,
-    have no shingle: such items are found nowhere and such documents contain nothing. Items with the
-    same text are all found, and every row of ``docs`` is searched for itself. Items are broadcast in
-    blocks of bounded size, each of which takes one pass over ``docs``.
+    ``items`` has ``item_id`` and ``text``. Items with fewer than ``shingle`` words are searched by
+    shingles of ``letters`` bytes of letters. Those too short for that too, nulls included, are found
+    nowhere, and a warning says how many there are. Items with the same text are all found, and every
+    row of ``docs`` is searched for itself. Items are broadcast in blocks of bounded size, each of
+    which takes one pass over ``docs``.
     """
     docs = id_and_text(docs)
     spark = docs.sparkSession
-    listed = id_and_text(items, "item_id").mapInArrow(list_shingles(shingle), "item_id long, hashes binary")
-    result, block, size = spark.createDataFrame([], MATCHES), [], 0
-
-    def search(result: DataFrame) -> DataFrame:
-        shared = spark.sparkContext.broadcast(sketch_items(block, share))
-        return result.unionByName(docs.mapInArrow(search_documents(shared, shingle, share), MATCHES))
-
-    for item_id, hashes in listed.where(F.length("hashes") > 0).toLocalIterator():
-        block.append((item_id, np.frombuffer(hashes, dtype=np.uint64)))
-        size += len(block[-1][1])
-        if size >= most_shingles:
-            result, block, size = search(result), [], 0
-    return search(result) if block else result
+    listed = id_and_text(items, "item_id").mapInArrow(
+        list_shingles(shingle, letters), "item_id long, by_letters boolean, hashes binary")
+    result, too_short = spark.createDataFrame([], MATCHES), 0
+    # By whether they are searched by letters.
+    blocks, sizes = {False: [], True: []}, {False: 0, True: 0}
+
+    def search(by_letters: bool) -> DataFrame:
+        hashes_of, width = (letter_shingler(letters), letters) if by_letters else (shingler(shingle), shingle)
+        shared = spark.sparkContext.broadcast(sketch_items(blocks[by_letters], share))
+        return result.unionByName(docs.mapInArrow(search_documents(shared, hashes_of, width, share), MATCHES))
+
+    for item_id, by_letters, hashes in listed.toLocalIterator():
+        if not hashes:
+            too_short += 1
+            continue
+        blocks[by_letters].append((item_id, np.frombuffer(hashes, dtype=np.uint64)))
+        sizes[by_letters] += len(blocks[by_letters][-1][1])
+        if sizes[by_letters] >= most_shingles:
+            result = search(by_letters)
+            blocks[by_letters], sizes[by_letters] = [], 0
+    if too_short:
+        _log.warning("%d items are too short to be searched for", too_short)
+    for by_letters, block in blocks.items():
+        if block:
+            result = search(by_letters)
+    return result
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, shingle: int = SHINGLE, share: float = SHARE) -> DataFrame:

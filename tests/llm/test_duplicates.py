@@ -105,6 +105,18 @@ def test_benchmark_items(spark, corpus):
     assert expected and kept == texts.keys() - {d for d, _ in expected}
 
 
+def test_items_with_few_words(spark, caplog):
+    # Questions made up for the test.
+    question = "水在标准大气压下的沸点是多少摄氏度"
+    items = [(1, question), (2, "Electroencephalographically speaking, incomprehensible"), (3, "yes"), (4, None)]
+    docs = [(1, f"前言。{question}？答案是一百度。"), (2, "水在高山上的沸点比较低"), (3, "yes, " * 20),
+            (4, "so ELECTROENCEPHALOGRAPHICALLY speaking incomprehensible it was"), (5, None)]
+    found = find_items(spark.createDataFrame(docs, "doc_id long, text string"),
+                       spark.createDataFrame(items, "item_id long, text string"))
+    assert {r[:2] for r in rows_of(found)} == {(1, 1), (4, 2)}
+    assert "2 items are too short" in caplog.text
+
+
 def test_no_documents(empty):
     assert rows_of(duplicate_groups(empty)) == rows_of(near_duplicates(empty)) == []
     assert rows_of(drop_contaminated(empty, empty.selectExpr("doc_id as item_id", "text"))) == []
