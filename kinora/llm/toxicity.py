@@ -8,6 +8,7 @@ high as its most toxic word, so that long texts do not add up to toxic ones.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -37,6 +38,7 @@ SLICE = 200_000
 TOXIC = 0.7
 
 _WORDS = RollingHash(6)
+_log = logging.getLogger(__name__)
 
 
 def block_words(block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -124,6 +126,8 @@ class ToxicityModel:
     weights: np.ndarray
     bias: float
     links: np.ndarray
+    #: Toxic documents of the sample that no chosen form explains; the chain is fitted without them.
+    unexplained: int = 0
 
     def chances(self, features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         opens = np.zeros(len(features) + 1, dtype=bool)
@@ -162,16 +166,29 @@ def explain(features: np.ndarray, doc: np.ndarray, toxic: np.ndarray, slices: li
     return chosen
 
 
+def _slices(bounds: np.ndarray) -> list[tuple[int, int]]:
+    """Ranges of about ``SLICE`` words, cut between documents."""
+    size = int(bounds[-1])
+    cuts = np.unique(np.append(bounds[np.searchsorted(bounds, np.arange(0, size, SLICE))], size))
+    return list(zip(cuts.tolist(), cuts[1:].tolist()))
+
+
 def fit_toxicity(features: np.ndarray, bounds: np.ndarray, toxic: np.ndarray) -> ToxicityModel:
     """Maximum likelihood for the tags of the sampled words, by gradient steps with own rates."""
     model = ToxicityModel(np.zeros(BUCKETS), -4.0, np.zeros((2, 2)))
     if not len(features) or not toxic.any():
         return model
     doc = np.repeat(np.arange(len(toxic)), np.diff(bounds))
-    cuts = np.unique(np.append(bounds[np.searchsorted(bounds, np.arange(0, len(features), SLICE))], len(features)))
-    slices = list(zip(cuts.tolist(), cuts[1:].tolist()))
-    chosen = explain(features, doc, toxic, slices)
+    chosen = explain(features, doc, toxic, _slices(bounds))
     tags = (chosen[features].any(axis=1) & toxic[doc]).astype(np.int64)
+    # Some word of a toxic document is toxic. Where none is known to be, none may count as clean.
+    told = ~toxic | (np.bincount(doc, tags, len(toxic)) > 0)
+    model.unexplained = int((~told).sum())
+    if model.unexplained:
+        _log.warning("%d of %d toxic documents have no word that explains them", model.unexplained, toxic.sum())
+        features, tags = features[told[doc]], tags[told[doc]]
+        bounds = np.concatenate([[0], np.cumsum(np.diff(bounds)[told])])
+    slices = _slices(bounds)
     # Other beginnings would only pass on what is known of one word to others that start alike.
     fixed = np.flatnonzero(~chosen[BUCKETS // 2:]) + BUCKETS // 2
     opens = np.zeros(len(tags), dtype=bool)
@@ -196,7 +213,8 @@ def fit_toxicity(features: np.ndarray, bounds: np.ndarray, toxic: np.ndarray) ->
         slope = 0.9 * slope + 0.1 * gradient
         power = 0.99 * power + 0.01 * gradient**2
         parameters += 0.3 * slope / (1 - 0.9**step) / (np.sqrt(power / (1 - 0.99**step)) + 1e-3)
-    return ToxicityModel(parameters[:BUCKETS].astype(np.float32), float(parameters[-5]), parameters[-4:].reshape(2, 2))
+    return ToxicityModel(parameters[:BUCKETS].astype(np.float32), float(parameters[-5]), parameters[-4:].reshape(2, 2),
+                         model.unexplained)
 
 
 def list_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

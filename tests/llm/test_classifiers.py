@@ -4,12 +4,14 @@ import itertools
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from kinora.llm.labels import held_out
 from kinora.llm.quality import drop_bad_documents, isotonic, quality_scores
-from kinora.llm.toxicity import marginals, toxic_spans
+from kinora.llm.textblocks import text_blocks
+from kinora.llm.toxicity import block_words, fit_toxicity, marginals, toxic_spans
 
 from .conftest import rows_of
 
@@ -58,6 +60,17 @@ def test_held_out_toxicity_and_spans(tables):
     assert "idiot" in words
 
 
+def test_rare_toxic_words_do_not_count_as_clean():
+    # Words made up for the test: one is in most toxic documents, another is all that two of them have.
+    texts = [f"alder birch {'zarnak' if i < 2 else 'gloop'} cedar" for i in range(300)] + ["alder birch cedar elm"] * 300
+    block, = text_blocks(pa.array(texts))
+    _, _, features, bounds = block_words(block)
+    model = fit_toxicity(features, bounds, np.arange(600) < 300)
+    rare, common = features[2, 0], features[bounds[2] + 2, 0]
+    assert model.unexplained == 2
+    assert model.weights[rare] == 0 < model.weights[common]
+
+
 def test_odd_rows(spark, corpus, empty):
     """The labels are made up for the test: they call every second text good."""
     labelled = corpus.selectExpr("doc_id", "cast(doc_id % 2 as int) as quality", "0 as toxic")
