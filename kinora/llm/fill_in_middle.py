@@ -124,8 +124,9 @@ def _rearrange(seed: int, plain_percent: int, spm_percent: int):
                         row[1], row[4] = "psm", "".join([PREFIX, prefix, SUFFIX, suffix, MIDDLE, middle])
                 for column, value in zip(columns, row):
                     column.append(value)
+            types = (pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.string())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *map(pa.array, columns, (pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.string()))],
+                [batch.column(0), *map(pa.array, columns, types)],
                 names=["doc_id", "n", "form", "prefix_chars", "middle_chars", "example"])
 
     return run
