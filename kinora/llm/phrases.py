@@ -5,10 +5,10 @@ padded where a piece of text ends. Only these windows are counted: any phrase is
 the windows that start where it does, so a ROLLUP over the columns of the windows sums up the counts
 of all shorter phrases, of single words and of whole languages.
 
-Most windows are unique, and most of their words can't belong to a frequent phrase. So hashed pairs
-of neighbours are counted first, and a window is also padded from the first pair on that is rarer
-than a phrase must be. Pairs that share a hash only look more frequent than they are, which leaves
-words in a window that could have been padded, and changes no count.
+Most windows are unique, and most of their words can't belong to a frequent phrase. So hashed words
+and pairs of neighbours are counted first, and a window is also padded from the first word or pair
+on that is rarer than a phrase must be. Words that share a hash only look more frequent than they
+are, which leaves words in a window that could have been padded, and changes no count.
 """
 
 from __future__ import annotations
@@ -32,9 +32,9 @@ PIECE_ENDS[[*b".,;:!?\n\v\f\r"]] = True
 NO_LANGUAGE = "und"
 #: Bytes of text whose windows are counted together before they leave a task.
 BLOCK_BYTES = 4 << 20
-#: The filter of frequent pairs has 16 bits for each of them, and 32 MB at most. Beyond 16 million
-#: frequent pairs it lets more rare ones pass.
-BITS_PER_PAIR, MOST_BITS = 16, 1 << 28
+#: The filter has 16 bits for each frequent word or pair, and 32 MB at most. Beyond 16 million of them
+#: it lets more rare ones pass.
+BITS_EACH, MOST_BITS = 16, 1 << 28
 
 
 class _Words:
@@ -56,11 +56,11 @@ class _Words:
         self.joined[:-1] = breaks[begin[1:]] == breaks[end[:-1]]
         self.joined[bounds[1:][bounds[1:] > 0] - 1] = False
 
-    def pairs(self, language_hashes: np.ndarray) -> np.ndarray:
-        """A hash for each word, its successor and their language; 0 stands in where none follows."""
-        hashes = np.array([xxhash.xxh3_64_intdigest(t) for t in self.texts.to_pylist()], dtype=np.uint64)[self.codes]
-        follows = mix(np.append(hashes[1:], np.uint64(0)) + language_hashes[self.languages])
-        return np.where(self.joined, mix(hashes ^ follows), np.uint64(0))
+    def hashes(self, language_hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Of each word in its language, and of each word with the one after it."""
+        texts = np.array([xxhash.xxh3_64_intdigest(t) for t in self.texts.to_pylist()], dtype=np.uint64)[self.codes]
+        words = mix(texts + language_hashes[self.languages])
+        return words, mix(texts ^ np.append(words[1:], np.uint64(0)))
 
 
 def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[_Words, pa.Array, np.ndarray]]:
@@ -73,21 +73,22 @@ def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[_Words, pa.Array, np.ndarra
             yield words, coded.dictionary, hashes
 
 
-def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For ``mapInArrow``: how often each hashed pair of neighbours occurs in a block."""
+def count_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For ``mapInArrow``: how often each hashed word and pair of neighbours occurs in a block."""
     for batch in batches:
-        for words, _, hashes in _blocks(batch):
-            pairs, counts = np.unique(words.pairs(hashes)[words.joined], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(counts)], names=["pair", "n"])
+        for words, _, language_hashes in _blocks(batch):
+            single, pairs = words.hashes(language_hashes)
+            hashes, counts = np.unique(np.concatenate([single, pairs[words.joined]]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(counts)], names=["hash", "n"])
 
 
-def frequent_pairs(docs: DataFrame, min_count: int) -> np.ndarray:
-    """A bit for each slot of hashes that holds a pair with ``min_count`` occurrences, in words of 64."""
-    pairs = stored(docs.mapInArrow(count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-                   .where(F.col("n") >= min_count).select("pair"), "frequent-pairs")
-    wanted = min(max(BITS_PER_PAIR * pairs.count(), 64), MOST_BITS)
+def frequent_hashes(docs: DataFrame, min_count: int) -> np.ndarray:
+    """A bit for each slot of hashes that holds one with ``min_count`` occurrences, in words of 64."""
+    often = stored(docs.mapInArrow(count_hashes, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+                   .where(F.col("n") >= min_count).select("hash"), "frequent-hashes")
+    wanted = min(max(BITS_EACH * often.count(), 64), MOST_BITS)
     width = (wanted - 1).bit_length()
-    slots = pairs.select(F.shiftrightunsigned("pair", 64 - width).alias("slot"))
+    slots = often.select(F.shiftrightunsigned("hash", 64 - width).alias("slot"))
     found = slots.groupBy(F.shiftright("slot", 6).alias("word")).agg(
         F.expr("bit_or(shiftleft(1L, int(slot & 63)))").alias("bits")).toArrow()
     bits = np.zeros((1 << width) // 64, dtype=np.uint64)
@@ -101,16 +102,20 @@ def count_windows(longest: int, frequent):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = frequent.value
         shift = np.uint64(64 - (64 * len(bits) - 1).bit_length())
+
+        def often(hashes: np.ndarray) -> np.ndarray:
+            slots = hashes >> shift
+            return (bits[slots >> np.uint64(6)] >> (slots & np.uint64(63))) & np.uint64(1) == 1
+
         names = [f"w{k}" for k in range(1, longest + 1)]
         for batch in batches:
-            for words, languages, hashes in _blocks(batch):
-                slots = words.pairs(hashes) >> shift
-                goes_on = words.joined & ((bits[slots >> np.uint64(6)] >> (slots & np.uint64(63))) & np.uint64(1) == 1)
+            for words, languages, language_hashes in _blocks(batch):
+                single, pairs = words.hashes(language_hashes)
                 # The word k places on belongs to the window if all pairs up to it go on.
-                count, inside = len(words.codes), True
-                goes_on = np.append(goes_on, np.zeros(longest, dtype=bool))
+                count, inside = len(words.codes), often(single)
+                goes_on = np.append(words.joined & often(pairs), np.zeros(longest, dtype=bool))
                 codes = np.append(words.codes, np.full(longest, -1))
-                leads = [words.codes]
+                leads = [np.where(inside, words.codes, -1)]
                 for k in range(1, longest):
                     inside = inside & goes_on[k - 1:k - 1 + count]
                     leads.append(np.where(inside, codes[k:k + count], -1))
@@ -135,10 +140,12 @@ def phrase_counts(docs: DataFrame, longest: int = 5, min_count: int = 100) -> Da
     """
     docs = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(NO_LANGUAGE)).alias("lang"),
                        F.col("text").cast("string").alias("text"))
-    frequent = docs.sparkSession.sparkContext.broadcast(frequent_pairs(docs, min_count))
+    frequent = docs.sparkSession.sparkContext.broadcast(frequent_hashes(docs, min_count))
     names = [f"w{k}" for k in range(1, longest + 1)]
     windows = docs.mapInArrow(
         count_windows(longest, frequent), f"lang string, {', '.join(f'{name} string' for name in names)}, n long")
+    # Equal windows of all tasks become one row before ROLLUP multiplies the rows.
+    windows = windows.groupBy("lang", *names).agg(F.sum("n").alias("n"))
     sums = windows.rollup("lang", *names).agg(F.sum("n").alias("n"), F.grouping_id().alias("summed"))
     phrases = sums.select("lang", F.array_compact(F.array(*names)).alias("words"), "n", "summed")
     # Padding is no word: a phrase has as many words as columns that were not summed up.
