@@ -5,10 +5,11 @@ padded where a piece of text ends. Only these windows are counted: any phrase is
 the windows that start where it does, so a ROLLUP over the columns of the windows sums up the counts
 of all shorter phrases, of single words and of whole languages.
 
-Most windows are unique, and most of their words can't belong to a frequent phrase. So hashed words
-and pairs of neighbours are counted first, and a window is also padded from the first word or pair
-on that is rarer than a phrase must be. Words that share a hash only look more frequent than they
-are, which leaves words in a window that could have been padded, and changes no count.
+Most windows are unique, and most of their words can't belong to a frequent phrase. So phrases are
+counted by their hashes first: words and pairs, then the longer ones that consist of frequent pairs.
+A window is also padded from the first word on that makes it rarer than a phrase must be. Phrases
+that share a hash only look more frequent than they are, which leaves words in a window that could
+have been padded, and changes no count.
 """
 
 from __future__ import annotations
@@ -32,8 +33,8 @@ PIECE_ENDS[[*b".,;:!?\n\v\f\r"]] = True
 NO_LANGUAGE = "und"
 #: Bytes of text whose windows are counted together before they leave a task.
 BLOCK_BYTES = 4 << 20
-#: The filter has 16 bits for each frequent word or pair, and 32 MB at most. Beyond 16 million of them
-#: it lets more rare ones pass.
+#: A filter has 16 bits for each frequent phrase, and 32 MB at most. Beyond 16 million of them it lets
+#: more rare ones pass.
 BITS_EACH, MOST_BITS = 16, 1 << 28
 
 
@@ -56,11 +57,32 @@ class _Words:
         self.joined[:-1] = breaks[begin[1:]] == breaks[end[:-1]]
         self.joined[bounds[1:][bounds[1:] > 0] - 1] = False
 
-    def hashes(self, language_hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Of each word in its language, and of each word with the one after it."""
+    def windows(self, language_hashes: np.ndarray, longest: int, frequent: list) -> Iterator[tuple]:
+        """For 1 to ``longest`` words from each word on: their hashes, and whether they may be a frequent phrase.
+
+        ``frequent`` has a filter of hashes for each length that was counted already.
+        """
         texts = np.array([xxhash.xxh3_64_intdigest(t) for t in self.texts.to_pylist()], dtype=np.uint64)[self.codes]
-        words = mix(texts + language_hashes[self.languages])
-        return words, mix(texts ^ np.append(words[1:], np.uint64(0)))
+        words = hashes = mix(texts + language_hashes[self.languages])
+        inside = np.ones(len(words), dtype=bool)
+        for length in range(1, longest + 1):
+            if length > 1:
+                hashes = mix(hashes + np.uint64(3) * _ahead(words, length - 1))
+                # All parts of a frequent phrase are frequent.
+                inside = inside & self.joined & _ahead(inside, 1)
+            if length <= len(frequent):
+                inside = inside & _contains(frequent[length - 1], hashes)
+            yield hashes, inside
+
+
+def _ahead(values: np.ndarray, places: int) -> np.ndarray:
+    """The values so many places further on; zero at the end."""
+    return np.append(values[places:], np.zeros(min(places, len(values)), dtype=values.dtype))
+
+
+def _contains(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    slots = hashes >> np.uint64(64 - (64 * len(bits) - 1).bit_length())
+    return (bits[slots >> np.uint64(6)] >> (slots & np.uint64(63))) & np.uint64(1) == 1
 
 
 def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[_Words, pa.Array, np.ndarray]]:
@@ -73,19 +95,26 @@ def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[_Words, pa.Array, np.ndarra
             yield words, coded.dictionary, hashes
 
 
-def count_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For ``mapInArrow``: how often each hashed word and pair of neighbours occurs in a block."""
-    for batch in batches:
-        for words, _, language_hashes in _blocks(batch):
-            single, pairs = words.hashes(language_hashes)
-            hashes, counts = np.unique(np.concatenate([single, pairs[words.joined]]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(counts)], names=["hash", "n"])
+def count_hashes(shortest: int, longest: int, known):
+    """For ``mapInArrow``: how often each hash of ``shortest`` to ``longest`` words occurs in a block."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words, _, language_hashes in _blocks(batch):
+                windows = list(words.windows(language_hashes, longest, known.value))[shortest - 1:]
+                hashes, counts = np.unique(np.concatenate([h[inside] for h, inside in windows]), return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(hashes.view(np.int64)), pa.array(counts)], names=["hash", "n"])
+
+    return run
 
-def frequent_hashes(docs: DataFrame, min_count: int) -> np.ndarray:
+
+def frequent_hashes(docs: DataFrame, shortest: int, longest: int, known: list, min_count: int) -> np.ndarray:
     """A bit for each slot of hashes that holds one with ``min_count`` occurrences, in words of 64."""
-    often = stored(docs.mapInArrow(count_hashes, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
-                   .where(F.col("n") >= min_count).select("hash"), "frequent-hashes")
+    known = docs.sparkSession.sparkContext.broadcast(known)
+    hashes = docs.mapInArrow(count_hashes(shortest, longest, known), "hash long, n long")
+    often = stored(hashes.groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count).select("hash"),
+                   "frequent-hashes")
     wanted = min(max(BITS_EACH * often.count(), 64), MOST_BITS)
     width = (wanted - 1).bit_length()
     slots = often.select(F.shiftrightunsigned("hash", 64 - width).alias("slot"))
@@ -100,25 +129,11 @@ def count_windows(longest: int, frequent):
     """For ``mapInArrow``: the different windows of a block, padded with nulls, and their counts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = frequent.value
-        shift = np.uint64(64 - (64 * len(bits) - 1).bit_length())
-
-        def often(hashes: np.ndarray) -> np.ndarray:
-            slots = hashes >> shift
-            return (bits[slots >> np.uint64(6)] >> (slots & np.uint64(63))) & np.uint64(1) == 1
-
         names = [f"w{k}" for k in range(1, longest + 1)]
         for batch in batches:
             for words, languages, language_hashes in _blocks(batch):
-                single, pairs = words.hashes(language_hashes)
-                # The word k places on belongs to the window if all pairs up to it go on.
-                count, inside = len(words.codes), often(single)
-                goes_on = np.append(words.joined & often(pairs), np.zeros(longest, dtype=bool))
-                codes = np.append(words.codes, np.full(longest, -1))
-                leads = [np.where(inside, words.codes, -1)]
-                for k in range(1, longest):
-                    inside = inside & goes_on[k - 1:k - 1 + count]
-                    leads.append(np.where(inside, codes[k:k + count], -1))
+                leads = [np.where(inside, _ahead(words.codes, k), -1) for k, (_, inside) in enumerate(
+                    words.windows(language_hashes, longest, frequent.value))]
                 counted = pa.table([pa.array(words.languages), *map(pa.array, leads)], names=["lang", *names]).group_by(
                     ["lang", *names], use_threads=False).aggregate([([], "count_all")]).combine_chunks()
                 columns = []
@@ -140,7 +155,11 @@ def phrase_counts(docs: DataFrame, longest: int = 5, min_count: int = 100) -> Da
     """
     docs = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(NO_LANGUAGE)).alias("lang"),
                        F.col("text").cast("string").alias("text"))
-    frequent = docs.sparkSession.sparkContext.broadcast(frequent_hashes(docs, min_count))
+    frequent = []
+    for shortest, last in ((1, min(2, longest)), (3, longest)):
+        if shortest <= last:
+            frequent += [frequent_hashes(docs, shortest, last, frequent, min_count)] * (last - shortest + 1)
+    frequent = docs.sparkSession.sparkContext.broadcast(frequent)
     names = [f"w{k}" for k in range(1, longest + 1)]
     windows = docs.mapInArrow(
         count_windows(longest, frequent), f"lang string, {', '.join(f'{name} string' for name in names)}, n long")
