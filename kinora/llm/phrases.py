@@ -22,6 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinora.llm.hash_filter import contains, frequent_hashes
 from kinora.llm.tables import documents, stored
 from kinora.llm.textblocks import LOWER, SEPARATORS, TextBlock, mix, text_blocks, word_spans
 from kinora.operators.common import top_k_per_key
@@ -33,9 +34,6 @@ PIECE_ENDS[[*b".,;:!?\n\v\f\r"]] = True
 NO_LANGUAGE = "und"
 #: Bytes of text whose windows are counted together before they leave a task.
 BLOCK_BYTES = 4 << 20
-#: A filter has 16 bits for each frequent phrase, and 32 MB at most. Beyond 16 million of them it lets
-#: more rare ones pass.
-BITS_EACH, MOST_BITS = 16, 1 << 28
 
 
 class _Words:
@@ -71,7 +69,7 @@ class _Words:
                 # All parts of a frequent phrase are frequent.
                 inside = inside & self.joined & _ahead(inside, 1)
             if length <= len(frequent):
-                inside = inside & _contains(frequent[length - 1], hashes)
+                inside = inside & contains(frequent[length - 1], hashes)
             yield hashes, inside
 
 
@@ -80,11 +78,6 @@ def _ahead(values: np.ndarray, places: int) -> np.ndarray:
     return np.append(values[places:], np.zeros(min(places, len(values)), dtype=values.dtype))
 
 
-def _contains(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    slots = hashes >> np.uint64(64 - (64 * len(bits) - 1).bit_length())
-    return (bits[slots >> np.uint64(6)] >> (slots & np.uint64(63))) & np.uint64(1) == 1
-
-
 def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[_Words, pa.Array, np.ndarray]]:
     """Words of a ``(lang, text)`` batch by blocks, with the languages and their hashes."""
     coded = batch.column(0).dictionary_encode()
@@ -109,22 +102,6 @@ def count_hashes(shortest: int, longest: int, known):
     return run
 
 
-def frequent_hashes(docs: DataFrame, shortest: int, longest: int, known: list, min_count: int) -> np.ndarray:
-    """A bit for each slot of hashes that holds one with ``min_count`` occurrences, in words of 64."""
-    known = docs.sparkSession.sparkContext.broadcast(known)
-    hashes = docs.mapInArrow(count_hashes(shortest, longest, known), "hash long, n long")
-    often = stored(hashes.groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count).select("hash"),
-                   "frequent-hashes")
-    wanted = min(max(BITS_EACH * often.count(), 64), MOST_BITS)
-    width = (wanted - 1).bit_length()
-    slots = often.select(F.shiftrightunsigned("hash", 64 - width).alias("slot"))
-    found = slots.groupBy(F.shiftright("slot", 6).alias("word")).agg(
-        F.expr("bit_or(shiftleft(1L, int(slot & 63)))").alias("bits")).toArrow()
-    bits = np.zeros((1 << width) // 64, dtype=np.uint64)
-    bits[found["word"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
-    return bits
-
-
 def count_windows(longest: int, frequent):
     """For ``mapInArrow``: the different windows of a block, padded with nulls, and their counts."""
 
@@ -155,11 +132,12 @@ def phrase_counts(docs: DataFrame, longest: int = 5, min_count: int = 100) -> Da
     """
     docs = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(NO_LANGUAGE)).alias("lang"),
                        F.col("text").cast("string").alias("text"))
-    frequent = []
+    broadcast = docs.sparkSession.sparkContext.broadcast
+    frequent = broadcast([])
     for shortest, last in ((1, min(2, longest)), (3, longest)):
         if shortest <= last:
-            frequent += [frequent_hashes(docs, shortest, last, frequent, min_count)] * (last - shortest + 1)
-    frequent = docs.sparkSession.sparkContext.broadcast(frequent)
+            hashes = docs.mapInArrow(count_hashes(shortest, last, frequent), "hash long, n long")
+            frequent = broadcast(frequent.value + [frequent_hashes(hashes, min_count)] * (last - shortest + 1))
     names = [f"w{k}" for k in range(1, longest + 1)]
     windows = docs.mapInArrow(
         count_windows(longest, frequent), f"lang string, {', '.join(f'{name} string' for name in names)}, n long")

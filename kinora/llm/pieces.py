@@ -8,7 +8,7 @@ windows are compared only within an anchor.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 import numpy as np
 
@@ -26,6 +26,9 @@ class Pieces:
     #: Whether the anchor lies in the piece more than once, so that a piece may repeat itself.
     loops: np.ndarray
 
+    def take(self, places: np.ndarray) -> Pieces:
+        return Pieces(*(getattr(self, field.name)[places] for field in fields(self)))
+
 
 def cut_pieces(grams: np.ndarray, bounds: np.ndarray, gram: int, length: int) -> Pieces:
     """Pieces of documents ``bounds[i]:bounds[i + 1]``, from the hashes of their grams by start."""

@@ -6,7 +6,8 @@ side by side; here only the text that can hold repeats is sorted, in many small
 
 1. A window's *anchor* is its smallest hash of ``anchor`` bytes. Equal windows have equal
    anchors, so consecutive windows with one anchor form a piece, and pieces are compared
-   only within their anchor. Most anchors occur once, and their pieces are unique.
+   only within their anchor. Most anchors occur once: they are counted first, and their
+   pieces never leave the texts.
 2. Identical pieces count once. Where an anchor has several different pieces, a task sorts
    the suffixes of all of them (:mod:`kinora.llm.suffix_groups`); suffixes that agree in
    ``length`` bytes are neighbours and are compared byte by byte.
@@ -30,9 +31,10 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinora.llm.hash_filter import contains, frequent_hashes
 from kinora.llm.pieces import cut_pieces
 from kinora.llm.suffix_groups import sort_suffixes
-from kinora.llm.tables import documents, id_and_text, null_safe, stored
+from kinora.llm.tables import documents, keyed_texts, stored
 from kinora.llm.textblocks import RollingHash, covered, text_blocks
 
 LENGTH = 200
@@ -45,13 +47,31 @@ MOST_PIECES = 20_000
 #: Symbols that a task sorts at once.
 SORT_SYMBOLS = 1 << 20
 
-PIECES = "anchor long, high long, low long, doc_id long, start int, windows int, loops boolean, piece binary"
+DOC = "doc struct<doc_id:bigint,text_hash:bigint>"
+PIECES = f"anchor long, high long, low long, {DOC}, start int, windows int, loops boolean, piece binary"
 
 
-def find_pieces(length: int, anchor: int, with_text: bool):
-    """For ``mapInArrow``: the pieces of each ``(doc_id, text, start)`` row, by their hashes and places.
+def count_anchors(length: int, anchor: int):
+    """For ``mapInArrow``: how often each anchor occurs in a block of ``(doc, text, start)`` rows."""
+    hashes = RollingHash(anchor)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in text_blocks(batch.column(1)):
+                found = cut_pieces(hashes.windows(hashes.prefix(block.data), anchor), block.offsets, anchor, length)
+                anchors, counts = np.unique(
+                    np.concatenate([found.anchor, found.anchor[found.loops]]), return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(anchors.view(np.int64)), pa.array(counts)], names=["hash", "n"])
+
+    return run
+
+
+def find_pieces(length: int, anchor: int, with_text: bool, repeated):
+    """For ``mapInArrow``: the pieces of each ``(doc, text, start)`` row, by their hashes and places.
 
-    ``start`` is where the text begins in its document.
+    ``start`` is where the text begins in its document, and ``repeated`` a filter of the anchors
+    that occur twice; most others are left out.
     """
     hashes = RollingHash(anchor)
 
@@ -59,6 +79,7 @@ def find_pieces(length: int, anchor: int, with_text: bool):
         for batch in batches:
             for block in text_blocks(batch.column(1)):
                 found = cut_pieces(hashes.windows(hashes.prefix(block.data), anchor), block.offsets, anchor, length)
+                found = found.take(np.flatnonzero(contains(repeated.value, found.anchor)))
                 text = block.data.tobytes()
                 texts = [text[a:b] for a, b in zip(found.first.tolist(), (found.last + length - 1).tolist())]
                 # All windows of a piece are equal if they are their own anchors, however many it has.
@@ -71,7 +92,7 @@ def find_pieces(length: int, anchor: int, with_text: bool):
                     batch.column(0).take(pa.array(row)), pa.array(start.astype(np.int32)),
                     pa.array((found.last - found.first).astype(np.int32)), pa.array(found.loops),
                     pa.array(texts, pa.binary()) if with_text else pa.nulls(len(texts), pa.binary()),
-                ], names=["anchor", "high", "low", "doc_id", "start", "windows", "loops", "piece"])
+                ], names=["anchor", "high", "low", "doc", "start", "windows", "loops", "piece"])
 
     return run
 
@@ -121,9 +142,9 @@ def compare_pieces(length: int, by_hash: bool):
         row = np.searchsorted(begins, first, side="right") - 1
         start = batch.column("start").to_numpy()[row] - begins[row]
         return pa.RecordBatch.from_arrays([
-            batch.column("doc_id").combine_chunks().take(pa.array(row)),
+            batch.column("doc").combine_chunks().take(pa.array(row)),
             pa.array((start + first).astype(np.int32)), pa.array((start + last).astype(np.int32)),
-        ], names=["doc_id", "first", "last"])
+        ], names=["doc", "first", "last"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = None, 0
@@ -147,38 +168,37 @@ def compare_pieces(length: int, by_hash: bool):
 
 def repeated_ranges(docs: DataFrame, length: int = LENGTH, anchors: tuple[int, ...] = ANCHORS,
                     most_sorted: int = MOST_SORTED, most_pieces: int = MOST_PIECES) -> DataFrame:
-    """``(doc_id, first, last)``: ranges of window starts whose ``length`` bytes also start elsewhere."""
+    """``(doc, first, last)``: ranges of window starts whose ``length`` bytes also start elsewhere."""
     key = ["anchor", "high", "low"]
-    texts, found = docs.select("doc_id", "text", F.lit(0).alias("start")), []
+    texts, found = docs.select("doc", "text", F.lit(0).alias("start")), []
     for anchor in anchors:
         again = bool(found)
-        pieces = stored(texts.mapInArrow(find_pieces(length, anchor, again), PIECES), "pieces")
-        shared = pieces.groupBy("anchor").agg(F.count("*").alias("n"), F.max("loops").alias("any_loops"))
-        shared = shared.where("n > 1 or any_loops").select("anchor")
-        pieces = stored(pieces.join(shared, "anchor"), "shared-pieces")
+        twice = docs.sparkSession.sparkContext.broadcast(frequent_hashes(
+            texts.mapInArrow(count_anchors(length, anchor), "hash long, n long"), 2))
+        pieces = stored(texts.mapInArrow(find_pieces(length, anchor, again, twice), PIECES), "pieces")
         kinds = pieces.groupBy(*key).agg(
             F.count("*").alias("copies"), F.max("loops").alias("loops"),
-            F.min(F.struct("doc_id", "start", "windows")).alias("at"), F.first("piece").alias("piece"))
+            F.min(F.struct("doc", "start", "windows")).alias("at"), F.first("piece").alias("piece"))
         repeated = kinds.where("copies > 1 or loops" if anchor == length else "copies > 1")
         found.append(pieces.join(repeated.select(*key), key).select(
-            "doc_id", F.col("start").alias("first"), (F.col("start") + F.col("windows")).alias("last")))
+            "doc", F.col("start").alias("first"), (F.col("start") + F.col("windows")).alias("last")))
         if anchor == length:
             break
         mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.max("loops").alias("any_loops"))
         mixed = mixed.where("kinds > 1 or any_loops").select("anchor", "kinds")
         unsure = kinds.join(mixed, "anchor").select("anchor", "kinds", "at.*", "piece")
         if not again:
-            whole = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-            unsure = unsure.join(whole, null_safe(unsure, whole)).select(
-                "anchor", "kinds", unsure["doc_id"], "start",
+            whole = docs.select("doc", F.col("text").cast("binary").alias("text"))
+            unsure = unsure.join(whole, "doc").select(
+                "anchor", "kinds", "doc", "start",
                 F.expr(f"substring(text, start + 1, windows + {length - 1})").alias("piece"))
-        unsure = stored(unsure.select("anchor", "kinds", "doc_id", "start", "piece"), "unsure-pieces")
+        unsure = stored(unsure.select("anchor", "kinds", "doc", "start", "piece"), "unsure-pieces")
         few = F.col("kinds") <= most_sorted
         for some, by_hash in ((few, False), (~few & (F.col("kinds") <= most_pieces), True)):
             found.append(
                 unsure.where(some).repartition("anchor").sortWithinPartitions("kinds", "anchor")
-                .mapInArrow(compare_pieces(length, by_hash), "doc_id long, first int, last int"))
-        texts = unsure.where(F.col("kinds") > most_pieces).select("doc_id", "piece", "start")
+                .mapInArrow(compare_pieces(length, by_hash), f"{DOC}, first int, last int"))
+        texts = unsure.where(F.col("kinds") > most_pieces).select("doc", "piece", "start")
         if texts.isEmpty():
             break
     return reduce(DataFrame.unionByName, found)
@@ -220,13 +240,13 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, anchors: tuple[
     n_removed, n_spans, kept``, one row per input row; ``kept`` is binary because a cut may
     split a character. All occurrences of a repeat go, the first included. Windows never cross
     documents; texts shorter than ``length`` stay whole. Rows that share an id, or have none,
-    are removed alike: each loses what any of them repeats.
+    count as documents of their own.
     """
-    docs = id_and_text(docs)
+    docs = keyed_texts(docs)
     ranges = repeated_ranges(docs, length, anchors, most_sorted, most_pieces)
-    by_doc = ranges.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
-    marked = docs.join(by_doc, null_safe(docs, by_doc), "left").select(
-        docs["doc_id"], F.col("text").cast("binary").alias("text"), "ranges")
+    by_doc = ranges.groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
+    marked = docs.join(by_doc, "doc", "left").select(
+        "doc.doc_id", F.col("text").cast("binary").alias("text"), "ranges")
     return marked.mapInArrow(cut_out(length),
                              "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 

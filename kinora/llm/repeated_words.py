@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinora.llm.pieces import cut_pieces
-from kinora.llm.tables import documents, id_and_text, null_safe, stored
+from kinora.llm.tables import documents, keyed_texts, stored
 from kinora.llm.textblocks import RollingHash, covered, mix, text_blocks, word_spans
 
 LENGTH = 20
@@ -33,7 +33,8 @@ ROWS = 2
 #: windows go to the exact grouping, but none is lost.
 MOST_PARTS = 256
 
-PIECES = "anchor long, high long, low long, doc_id long, start int, loops boolean, windows binary"
+DOC = "doc struct<doc_id:bigint,text_hash:bigint>"
+PIECES = f"anchor long, high long, low long, {DOC}, start int, loops boolean, windows binary"
 
 
 def _word_pieces(length: int, anchor: int):
@@ -99,7 +100,7 @@ def repeated_anchors(docs: DataFrame, length: int, anchor: int) -> tuple[np.ndar
 
 
 def find_repeated(length: int, anchor: int, sketch, parts: int):
-    """For ``mapInArrow``: pieces of ``(doc_id, text)`` rows whose anchor the sketch calls repeated."""
+    """For ``mapInArrow``: pieces of ``(doc, text)`` rows whose anchor the sketch calls repeated."""
     cut, grams_hash = _word_pieces(length, anchor)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,13 +126,13 @@ def find_repeated(length: int, anchor: int, sketch, parts: int):
                     batch.column(0).take(pa.array(block.first_row + doc)),
                     pa.array((first - bounds[doc]).astype(np.int32)), pa.array(found.loops[keep]),
                     pa.array([windows[a:b].tobytes() for a, b in zip(first.tolist(), last.tolist())], pa.binary()),
-                ], names=["anchor", "high", "low", "doc_id", "start", "loops", "windows"])
+                ], names=["anchor", "high", "low", "doc", "start", "loops", "windows"])
 
     return run
 
 
 def list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For ``mapInArrow``: one row for each window of ``(anchor, doc_id, start, windows)`` pieces."""
+    """For ``mapInArrow``: one row for each window of ``(anchor, doc, start, windows)`` pieces."""
     for batch in batches:
         hashes = [np.frombuffer(x, dtype=np.int64) for x in batch.column(3).to_pylist()]
         if not hashes:
@@ -142,38 +143,38 @@ def list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([
             batch.column(0).take(pa.array(row)), pa.array(np.concatenate(hashes)), batch.column(1).take(pa.array(row)),
             pa.array((batch.column(2).to_numpy()[row] + offset).astype(np.int32)),
-        ], names=["anchor", "window", "doc_id", "first"])
+        ], names=["anchor", "window", "doc", "first"])
 
 
 def earlier_ranges(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR) -> DataFrame:
-    """``(doc_id, first, last)``: ranges of window starts whose words also start earlier."""
+    """``(doc, first, last)``: ranges of window starts whose words also start earlier."""
     sketch, parts = repeated_anchors(docs, length, anchor)
     shared = docs.sparkSession.sparkContext.broadcast(sketch)
     # Read from the texts for either use: storing the pieces would take more room than the texts do.
     pieces = docs.mapInArrow(find_repeated(length, anchor, shared, parts), PIECES)
     kinds = stored(pieces.groupBy("anchor", "high", "low").agg(
-        F.count("*").alias("copies"), F.max("loops").alias("loops"), F.min(F.struct("doc_id", "start")).alias("at"),
+        F.count("*").alias("copies"), F.max("loops").alias("loops"), F.min(F.struct("doc", "start")).alias("at"),
         F.first("windows").alias("windows")), "word-piece-kinds")
     # All windows of a copy started earlier, in the first piece of its kind.
     copied = (
-        pieces.select("high", "low", "doc_id", "start", (F.octet_length("windows") / 8).cast("int").alias("count"))
+        pieces.select("high", "low", "doc", "start", (F.octet_length("windows") / 8).cast("int").alias("count"))
         .join(kinds.where("copies > 1").select("high", "low", "at"), ["high", "low"])
-        .where(~F.struct("doc_id", "start").eqNullSafe(F.col("at")))
-        .select("doc_id", F.col("start").alias("first"), (F.col("start") + F.col("count")).alias("last"))
+        .where(~F.struct("doc", "start").eqNullSafe(F.col("at")))
+        .select("doc", F.col("start").alias("first"), (F.col("start") + F.col("count")).alias("last"))
     )
     # Different pieces with one anchor may share windows, and so may a piece with itself.
     mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.max("loops").alias("loops"))
     windows = (
         kinds.join(mixed.where("kinds > 1 or loops").select("anchor"), "anchor")
-        .select("anchor", "at.doc_id", "at.start", "windows")
-        .mapInArrow(list_windows, "anchor long, window long, doc_id long, first int")
+        .select("anchor", "at.doc", "at.start", "windows")
+        .mapInArrow(list_windows, f"anchor long, window long, {DOC}, first int")
     )
     firsts = windows.groupBy("anchor", "window").agg(
-        F.count("*").alias("n"), F.min(F.struct("doc_id", "first")).alias("at")).where("n > 1")
+        F.count("*").alias("n"), F.min(F.struct("doc", "first")).alias("at")).where("n > 1")
     later = (
         windows.join(firsts, ["anchor", "window"])
-        .where(~F.struct("doc_id", "first").eqNullSafe(F.col("at")))
-        .select("doc_id", "first", (F.col("first") + 1).alias("last"))
+        .where(~F.struct("doc", "first").eqNullSafe(F.col("at")))
+        .select("doc", "first", (F.col("first") + 1).alias("last"))
     )
     # Stored one by one, so that the shuffle files of one are gone before the next needs room.
     return stored(copied, "copied-ranges").unionByName(stored(later, "later-ranges"))
@@ -208,13 +209,13 @@ def remove_repeated_words(docs: DataFrame, length: int = LENGTH, anchor: int = A
     Words are runs of characters other than space and 0x09-0x0D, compared unchanged. Earlier means
     in a document with a smaller ``doc_id`` (null first), or before in the same one. Returns
     ``doc_id, n_words, n_removed, kept``, one row per input row; null texts have no words, and
-    documents under ``length`` words stay whole. Of rows that share an id and their words, all
-    count as the same place and stay.
+    documents under ``length`` words stay whole. Rows that share an id, or have none, are ordered by a
+    hash of their texts; where these are equal too, all count as the same place and stay.
     """
-    docs = id_and_text(docs)
+    docs = keyed_texts(docs)
     ranges = earlier_ranges(docs, length, anchor)
-    by_doc = ranges.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
-    marked = docs.join(by_doc, null_safe(docs, by_doc), "left").select(docs["doc_id"], "text", "ranges")
+    by_doc = ranges.groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
+    marked = docs.join(by_doc, "doc", "left").select("doc.doc_id", "text", "ranges")
     return marked.mapInArrow(cut_words(length), "doc_id long, n_words long, n_removed long, kept string")
 
 

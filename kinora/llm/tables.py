@@ -34,5 +34,14 @@ def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     return docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
 
 
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """``(doc, text)``, where ``doc`` holds the id and a hash of the text.
+
+    Rows that share an id, or have none, are thus told apart, unless their texts are equal too.
+    Fields of ``doc`` may be null and still be joined.
+    """
+    return id_and_text(docs).select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc"), "text")
+
+
 def null_safe(left: DataFrame, right: DataFrame, column: str = "doc_id") -> Column:
     return left[column].eqNullSafe(right[column])

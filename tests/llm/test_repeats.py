@@ -70,5 +70,17 @@ def test_rows_that_share_an_id_or_have_none(spark):
     assert words == {(1, 80): 2, (None, 0): 1, (2, 0): 1}
 
 
+def test_different_texts_that_share_an_id_or_have_none(spark):
+    shared = " ".join(f"w{i}" for i in range(60))
+    texts = [(1, f"a {shared}"), (1, "short"), (1, ""), (1, None), (None, f"{shared} b c"), (None, "x " * 12), (2, shared)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    left = sorted((r[0], r[4].decode()) for r in rows_of(remove_repeated_bytes(docs)) if r[0])
+    assert left == [(1, ""), (1, ""), (1, "a "), (1, "short"), (2, "")]
+    assert sorted(r[4] for r in rows_of(remove_repeated_bytes(docs)) if r[0] is None) == [b" b c", b"x " * 12]
+    # The row without an id comes first and stays whole.
+    left = sorted((r[0] or 0, r[3]) for r in rows_of(remove_repeated_words(docs)))
+    assert left == [(0, f"{shared} b c"), (0, ("x " * 12).strip()), (1, ""), (1, ""), (1, "a"), (1, "short"), (2, "")]
+
+
 def test_no_documents(empty):
     assert rows_of(remove_repeated_bytes(empty)) == rows_of(remove_repeated_words(empty)) == []
