@@ -32,8 +32,10 @@ PIECE_ENDS = np.zeros(256, dtype=bool)
 PIECE_ENDS[[*b".,;:!?\n\v\f\r"]] = True
 #: Language of documents that name none.
 NO_LANGUAGE = "und"
-#: Bytes of text whose windows are counted together before they leave a task.
+#: Bytes of text whose windows are counted together.
 BLOCK_BYTES = 4 << 20
+#: Different windows that a task adds up before they leave it.
+MOST_WINDOWS = 1 << 19
 
 
 class _Words:
@@ -106,20 +108,29 @@ def count_windows(longest: int, frequent):
     """For ``mapInArrow``: the different windows of a block, padded with nulls, and their counts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = [f"w{k}" for k in range(1, longest + 1)]
+        names = ["lang", *(f"w{k}" for k in range(1, longest + 1))]
+
+        def merged(tables: list[pa.Table]) -> pa.Table:
+            counts = pa.concat_tables(tables).group_by(names, use_threads=False).aggregate([("n", "sum")])
+            return counts.rename_columns([*names, "n"])
+
+        held: list[pa.Table] = []
         for batch in batches:
             for words, languages, language_hashes in _blocks(batch):
                 leads = [np.where(inside, _ahead(words.codes, k), -1) for k, (_, inside) in enumerate(
                     words.windows(language_hashes, longest, frequent.value))]
-                counted = pa.table([pa.array(words.languages), *map(pa.array, leads)], names=["lang", *names]).group_by(
-                    ["lang", *names], use_threads=False).aggregate([([], "count_all")]).combine_chunks()
-                columns = []
-                for name in names:
-                    codes = counted[name].to_numpy()
-                    columns.append(words.texts.take(pa.array(codes, mask=codes < 0)).cast(pa.string()))
-                yield pa.RecordBatch.from_arrays(
-                    [languages.take(counted["lang"].combine_chunks()), *columns, counted["count_all"].combine_chunks()],
-                    names=["lang", *names, "n"])
+                counted = pa.table([words.languages, *leads], names=names).group_by(names, use_threads=False).aggregate(
+                    [([], "count_all")])
+                codes = [counted[name].to_numpy() for name in names]
+                texts = [languages.take(pa.array(codes[0]))]
+                texts += [words.texts.take(pa.array(c, mask=c < 0)).cast(pa.string()) for c in codes[1:]]
+                held.append(pa.table([*texts, counted["count_all"]], names=[*names, "n"]))
+                if sum(map(len, held)) > MOST_WINDOWS:
+                    held = [merged(held)]
+                    if len(held[0]) > MOST_WINDOWS // 2:
+                        yield from held.pop().to_batches()
+        if held:
+            yield from merged(held).to_batches()
 
     return run
 
