@@ -16,7 +16,8 @@ BITS_EACH, MOST_BITS = 16, 1 << 28
 def frequent_hashes(hashes: DataFrame, min_count: int) -> np.ndarray:
     """Bits, in words of 64, for the slots of those ``(hash, n)`` that occur ``min_count`` times in all.
 
-    Tasks look them up with :func:`contains`. The bits are few enough to be broadcast.
+    Tasks look them up with :func:`contains`. The bits are few enough to be broadcast. Hashes must be
+    spread evenly over 64 bits.
     """
     often = stored(hashes.groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count).select("hash"),
                    "frequent-hashes")

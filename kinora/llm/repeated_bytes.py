@@ -35,7 +35,7 @@ from kinora.llm.hash_filter import contains, frequent_hashes
 from kinora.llm.pieces import cut_pieces
 from kinora.llm.suffix_groups import sort_suffixes
 from kinora.llm.tables import documents, keyed_texts, stored
-from kinora.llm.textblocks import RollingHash, covered, text_blocks
+from kinora.llm.textblocks import RollingHash, covered, mix, text_blocks
 
 LENGTH = 200
 #: Bytes of an anchor, and of those by which pieces with too frequent anchors are cut again.
@@ -59,8 +59,9 @@ def count_anchors(length: int, anchor: int):
         for batch in batches:
             for block in text_blocks(batch.column(1)):
                 found = cut_pieces(hashes.windows(hashes.prefix(block.data), anchor), block.offsets, anchor, length)
+                # Anchors are minima and thus small numbers; the filter wants evenly spread ones.
                 anchors, counts = np.unique(
-                    np.concatenate([found.anchor, found.anchor[found.loops]]), return_counts=True)
+                    mix(np.concatenate([found.anchor, found.anchor[found.loops]])), return_counts=True)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(anchors.view(np.int64)), pa.array(counts)], names=["hash", "n"])
 
@@ -79,7 +80,7 @@ def find_pieces(length: int, anchor: int, with_text: bool, repeated):
         for batch in batches:
             for block in text_blocks(batch.column(1)):
                 found = cut_pieces(hashes.windows(hashes.prefix(block.data), anchor), block.offsets, anchor, length)
-                found = found.take(np.flatnonzero(contains(repeated.value, found.anchor)))
+                found = found.take(np.flatnonzero(contains(repeated.value, mix(found.anchor))))
                 text = block.data.tobytes()
                 texts = [text[a:b] for a, b in zip(found.first.tolist(), (found.last + length - 1).tolist())]
                 # All windows of a piece are equal if they are their own anchors, however many it has.

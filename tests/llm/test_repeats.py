@@ -72,7 +72,8 @@ def test_rows_that_share_an_id_or_have_none(spark):
 
 def test_different_texts_that_share_an_id_or_have_none(spark):
     shared = " ".join(f"w{i}" for i in range(60))
-    texts = [(1, f"a {shared}"), (1, "short"), (1, ""), (1, None), (None, f"{shared} b c"), (None, "x " * 12), (2, shared)]
+    texts = [(1, f"a {shared}"), (1, "short"), (1, ""), (1, None), (2, shared),
+             (None, f"{shared} b c"), (None, "x " * 12)]
     docs = spark.createDataFrame(texts, "doc_id long, text string")
     left = sorted((r[0], r[4].decode()) for r in rows_of(remove_repeated_bytes(docs)) if r[0])
     assert left == [(1, ""), (1, ""), (1, "a "), (1, "short"), (2, "")]
