@@ -137,20 +137,21 @@ def author_deletions(events: DataFrame, comments: DataFrame, after_comment: bool
 def refused_deletions(events: DataFrame, comments: DataFrame) -> DataFrame:
     """Uncomment rows that change nothing: unknown comment, not the author, or a repeat."""
     un = events.where(F.col("action") == "uncomment")
-    dels = author_deletions(events, comments)
+    dels = author_deletions(events, comments, after_comment=False)
     j = un.join(comments.select("comment_id", F.col("user_id").alias("_author")), "comment_id", "left").join(
         dels.select("comment_id", "deleted_event_id"), "comment_id", "left")
     return j.where(F.col("deleted_event_id").isNull() | (F.col("deleted_event_id") != F.col("event_id"))).select(
         "event_id", "comment_id", "user_id",
         F.when(F.col("_author").isNull(), F.lit("unknown comment"))
         .when(~F.col("user_id").eqNullSafe(F.col("_author")), F.lit("not the author"))
-        .otherwise(F.lit("already deleted or before the comment")).alias("reason"),
+        .otherwise(F.lit("already deleted")).alias("reason"),
     )
 
 
 def current_comments(events: DataFrame) -> DataFrame:
+    """Accepted comments with their author's first deletion, which may be dated before the comment."""
     comments = accepted_comments(events)
-    dels = author_deletions(events, comments)
+    dels = author_deletions(events, comments, after_comment=False)
     return comments.join(dels, "comment_id", "left").select(
         "comment_id", "user_id", "movie_id", "title", "content", "emotion",
         F.col("ts").alias("created_at"), F.col("deleted_at").isNull().alias("live"), "deleted_at",
@@ -233,7 +234,7 @@ def item_user_state(events: DataFrame, movies: DataFrame) -> DataFrame:
     rates = events.where((F.col("action") == "rate") & F.col("rating").between(1, 5)).groupBy(*keys).agg(
         F.max(F.struct("ts", "event_id", "rating")).alias("_r"))
     likes = like_rows(events).groupBy(*keys).agg((F.count(F.lit(1)) % 2 == 1).alias("liked"))
-    comments = live_comments_after(events).groupBy(*keys).agg(
+    comments = live_comments(events).groupBy(*keys).agg(
         F.array_sort(F.collect_list("comment_id")).alias("comment_ids"))
     return (
         pairs.join(rates, keys, "left").join(likes, keys, "left").join(comments, keys, "left")
@@ -243,12 +244,6 @@ def item_user_state(events: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
-def live_comments_after(events: DataFrame) -> DataFrame:
-    """Accepted comments not deleted by a later author uncomment (replay semantics)."""
-    comments = accepted_comments(events)
-    return comments.join(author_deletions(events, comments), "comment_id", "left_anti")
-
-
 def activity_feeds(events: DataFrame, movies: DataFrame, latest_likes: int = 5) -> DataFrame:
     """Likes, comments, searches and views of each user as ``(user_id, feed, position, ...)``, newest first.
 

@@ -48,7 +48,7 @@ ORDER BY comment_id, ts, event_id
 CURRENT_COMMENTS_SQL = f"""
 WITH e AS ({EVENTS_SQL}), c AS ({ACCEPTED_COMMENTS_SQL}),
 d AS (SELECT c.comment_id, min(u.ts) AS deleted_at FROM c JOIN e u ON u.action = 'uncomment'
-        AND u.comment_id = c.comment_id AND u.user_id = c.user_id AND (u.ts, u.event_id) > (c.ts, c.event_id)
+        AND u.comment_id = c.comment_id AND u.user_id = c.user_id
       GROUP BY c.comment_id)
 SELECT c.comment_id, c.user_id, c.movie_id, c.title, c.content, c.emotion, c.ts AS created_at,
        d.deleted_at IS NULL AS live, d.deleted_at
@@ -287,17 +287,21 @@ def served_recommendations(spark: SparkSession, data_dir: str, n: int = 5) -> Da
 
 def home_shelves(spark: SparkSession, data_dir: str, n_shelves: int = 4, n_films: int = 5,
                  pool_cap: int = 300) -> DataFrame:
-    """Four preferred tags per account, each with five sampled films carrying that tag."""
+    """Four preferred names per account, each with five sampled films that have it as tag or genre.
+
+    A preference that is listed twice is twice as likely to be drawn; drawn twice, it is one shelf.
+    """
     accounts = read_table(spark, data_dir, "accounts")
     movies = _movies(spark, data_dir)
-    prefs = accounts.select("user_id", comma_list("prefers", trim=False).alias("p"))
+    prefs = accounts.select("user_id", comma_list("prefers", trim=False, distinct=False).alias("p"))
     defaults = F.array(*[F.lit(g) for g in R.DEFAULT_GENRES])
     padded = F.when(F.size("p") < n_shelves, F.concat("p", F.slice(F.array_except(defaults, F.col("p")), 1,
                                                                         F.lit(n_shelves) - F.size("p"))))
     prefs = prefs.select("user_id", F.coalesce(padded, F.col("p")).alias("names"))
     names = prefs.select("user_id", F.explode("names").alias("shelf_tag"))
-    shelves = R.hash_sample(names, ["user_id"], F.col("user_id"), n_shelves, id_col="shelf_tag")
-    tag_films = movies.select("movie_id", F.explode(literal_list("tags")).alias("shelf_tag"))
+    shelves = R.hash_sample(names, ["user_id"], F.col("user_id"), n_shelves, id_col="shelf_tag").distinct()
+    names = F.array_union(literal_list("tags"), literal_list("genres"))
+    tag_films = movies.select("movie_id", F.explode(names).alias("shelf_tag"))
     pools = top_k_per_key(tag_films, "shelf_tag", [F.col("movie_id").asc()], pool_cap, "_r").drop("_r")
     cand = shelves.join(pools, "shelf_tag")
     key = F.concat_ws("|", F.col("user_id").cast("string"), F.col("shelf_tag"))
