@@ -244,7 +244,8 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, anchors: tuple[
     count as documents of their own.
     """
     docs = keyed_texts(docs)
-    ranges = repeated_ranges(docs, length, anchors, most_sorted, most_pieces)
+    # Stored, so that the shuffle files of the search are gone before the texts need room.
+    ranges = stored(repeated_ranges(docs, length, anchors, most_sorted, most_pieces), "repeated-ranges")
     by_doc = ranges.groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
     marked = docs.join(by_doc, "doc", "left").select(
         "doc.doc_id", F.col("text").cast("binary").alias("text"), "ranges")
