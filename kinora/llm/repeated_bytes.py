@@ -44,10 +44,12 @@ ANCHORS = (64, 140, LENGTH)
 MOST_SORTED = 48
 #: Different pieces of one anchor that a task holds.
 MOST_PIECES = 20_000
-#: Symbols that a task sorts at once.
-SORT_SYMBOLS = 1 << 20
+#: Symbols that a task sorts at once; it needs about 200 bytes for each.
+SORT_SYMBOLS = 1 << 19
 
 DOC = "doc struct<doc_id:bigint,text_hash:bigint>"
+#: Texts that are cut before they leave a task.
+ROWS = 500
 PIECES = f"anchor long, high long, low long, {DOC}, start int, windows int, loops boolean, piece binary"
 
 
@@ -209,7 +211,7 @@ def cut_out(length: int):
     """For ``mapInArrow``: what is left of each ``(doc_id, text, ranges)`` row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(at, ROWS) for b in batches for at in range(0, len(b), ROWS)):
             out = []
             for text, ranges in zip(batch.column(1), batch.column(2)):
                 text = text.as_buffer() if text.is_valid else b""
