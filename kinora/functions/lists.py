@@ -18,6 +18,10 @@ _NEXT_NONE = rf"(?s)\G((?:{_QUOTED}|[^'\"N])*+)None"
 _NEXT_HEX_ESCAPE = r"(?s)\G((?:[^\\]|\\[^x])*+)\\x"
 
 
+# What the same name at rank 1, 2 and 3 of two ranked lists adds to their similarity.
+RANK_BONUS = (0.5, 0.3, 0.2)
+
+
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -72,18 +76,18 @@ def set_cosine(a, b) -> Column:
     )
 
 
-def ranked_similarity(a, b) -> Column:
+def ranked_similarity(a, b, names_a=None, names_b=None) -> Column:
     """Similarity of two weight-ordered ``array<struct<name, weight>>`` lists.
 
     1 when both are empty or names and weights are all equal; otherwise the
     mean of the name cosine and a bonus of 0.5, 0.3 and 0.2 for the same name
-    at ranks 1, 2 and 3.
+    at ranks 1, 2 and 3. ``names_a`` and ``names_b`` are the lists' names, where they are at hand.
     """
     a, b = _col(a), _col(b)
-    names_a = F.transform(a, lambda x: x["name"])
-    names_b = F.transform(b, lambda x: x["name"])
+    names_a = F.transform(a, lambda x: x["name"]) if names_a is None else _col(names_a)
+    names_b = F.transform(b, lambda x: x["name"]) if names_b is None else _col(names_b)
     bonus = F.lit(0.0)
-    for idx, w in ((0, 0.5), (1, 0.3), (2, 0.2)):
+    for idx, w in enumerate(RANK_BONUS):
         same = F.coalesce(F.get(names_a, idx) == F.get(names_b, idx), F.lit(False))
         bonus = bonus + F.when(same, F.lit(w)).otherwise(F.lit(0.0))
     identical = (F.size(a) == F.size(b)) & F.coalesce(a == b, F.lit(False))
