@@ -6,11 +6,10 @@ deduplicated on ``event_id`` and ordered by ``(ts, event_id)``.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kinora.operators.common import top_k_per_key
+from kinora.operators.common import keyed_running_totals, rank_within_key, top_k_per_key
 
 
 def clean_events(events: DataFrame, actions: tuple[str, ...] | None = None) -> DataFrame:
@@ -73,8 +72,6 @@ def like_state(likes: DataFrame) -> DataFrame:
     Toggles are numbered with a keyed scan, so a pair with very many toggles
     is spread over many tasks; the rest is a partial aggregation.
     """
-    from kinora.operators.common import rank_within_key
-
     numbered = rank_within_key(likes.select("user_id", "movie_id", "ts", "event_id"), ["user_id", "movie_id"],
                                ["ts", "event_id"], "_k").withColumn("_k", F.col("_k") + 1)
     return numbered.groupBy("user_id", "movie_id").agg(
@@ -167,51 +164,43 @@ def live_comments(events: DataFrame) -> DataFrame:
 
 def comment_threads(events: DataFrame) -> DataFrame:
     """Live comments per film, numbered oldest first; a film with very many comments spans many tasks."""
-    from kinora.operators.common import rank_within_key
-
     live = live_comments(events).select("movie_id", "comment_id", "user_id", "ts", "title", "content")
     ranked = rank_within_key(live, "movie_id", ["ts", "comment_id"], "_k")
     return ranked.select("movie_id", (F.col("_k") + 1).cast("int").alias("position"), "comment_id", "user_id", "ts",
                          "title", "content")
 
 
-_SESSION_SCHEMA = "event_id long, user_id long, cookie_uuid string, started_at timestamp_ntz, " \
-                  "ended_at timestamp_ntz, user_agent string, user_ip string"
-
-
-def _pair_logins(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Stack-match one (user, cookie) pair's logins and logouts in time order."""
-    pdf = pdf.sort_values(["ts", "event_id"], kind="mergesort")
-    open_rows: list[int] = []
-    ended: dict[int, object] = {}
-    for i, (action, ts) in enumerate(zip(pdf["action"].tolist(), pdf["ts"].tolist())):
-        if action == "login":
-            open_rows.append(i)
-        elif open_rows:
-            ended[open_rows.pop()] = ts
-    logins = pdf[pdf["action"] == "login"]
-    idx = [i for i, a in enumerate(pdf["action"].tolist()) if a == "login"]
-    return pd.DataFrame({
-        "event_id": logins["event_id"].to_numpy(),
-        "user_id": logins["user_id"].to_numpy(),
-        "cookie_uuid": logins["cookie_uuid"].to_numpy(),
-        "started_at": logins["ts"].to_numpy(),
-        "ended_at": pd.Series([ended.get(i) for i in idx], dtype="datetime64[us]").to_numpy(),
-        "user_agent": logins["user_agent"].to_numpy(),
-        "user_ip": logins["user_ip"].to_numpy(),
-    })
-
-
-def login_sessions(events: DataFrame) -> DataFrame:
-    """Each login with the logout that closes it (the latest open login of the pair), else open.
-
-    Matching is a stack per (user, cookie) pair, so it runs per pair in
-    ``applyInPandas``; pairs are small and spread by the hash shuffle.
+def login_sessions(events: DataFrame, block_rows: int = 10_000) -> DataFrame:
+    """Each login with the logout that closes it (the latest open login of the same user and cookie), else open.
+
+    Logins and logouts match like brackets. The number of logins open before a row is the running sum of logins less
+    logouts, above its lowest value so far, as a logout with nothing open counts for nothing. A login and its logout
+    lie at the same depth, where the two take turns. Sums, lowest values and turns are worked out in blocks, so a
+    cookie with very many logins is spread over many tasks. Logins without a time stay open.
     """
-    rows = events.where(F.col("action").isin("login", "logout") & F.col("user_id").isNotNull()
-                        & F.col("cookie_uuid").isNotNull()).select(
-        "event_id", "user_id", "cookie_uuid", "action", "ts", "user_agent", "user_ip")
-    return rows.groupBy("user_id", "cookie_uuid").applyInPandas(_pair_logins, _SESSION_SCHEMA)
+    pair = ["user_id", "cookie_uuid"]
+    login = F.col("action") == "login"
+    in_order = [F.col("ts").asc_nulls_last(), F.col("event_id")]
+    rows = events.where((login | ((F.col("action") == "logout") & F.col("ts").isNotNull()))
+                        & F.col("user_id").isNotNull() & F.col("cookie_uuid").isNotNull()).select(
+        "event_id", *pair, "action", "ts", "user_agent", "user_ip",
+        F.when(login, 1.0).otherwise(-1.0).alias("step"), F.lit(1.0).alias("row"))
+    rows = keyed_running_totals(rows, pair, in_order, ["step", "row"]).withColumn(
+        "block", F.floor(F.col("_before_row") / block_rows))
+    total = F.col("_before_step") + F.col("step")
+    lows = rows.groupBy(*pair, "block").agg(F.min(total).alias("low")).select(*pair, "block", F.min("low").over(
+        Window.partitionBy(*pair).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)).alias("earlier_low"))
+    block_low = F.min(total).over(
+        Window.partitionBy(*pair, "block").orderBy("_before_row").rowsBetween(Window.unboundedPreceding, -1))
+    rows = rows.withColumn("block_low", block_low).join(lows, [*pair, "block"])
+    is_open = F.col("_before_step") - F.least(F.lit(0.0), "block_low", "earlier_low")
+    rows = rows.withColumn("depth", is_open + login.cast("int")).where("depth > 0").select(
+        "event_id", *pair, "action", "ts", "user_agent", "user_ip", "depth")
+    turns = rank_within_key(rows, [*pair, "depth"], in_order, "turn")
+    return turns.groupBy(*pair, "depth", F.floor(F.col("turn") / 2).alias("session")).agg(
+        F.max(F.when(login, F.struct("event_id", "ts", "user_agent", "user_ip"))).alias("login"),
+        F.max(F.when(~login, F.col("ts"))).alias("ended_at")).select(
+        "login.event_id", *pair, F.col("login.ts").alias("started_at"), "ended_at", "login.user_agent", "login.user_ip")
 
 
 def recent_distinct_views(events: DataFrame, k: int = 5) -> DataFrame:
@@ -250,8 +239,6 @@ def activity_feeds(events: DataFrame, movies: DataFrame, latest_likes: int = 5)
     Of the likes only the last ``latest_likes`` films are shown, each by its last like row. Positions
     come from a keyed scan, so a user with very many events is spread over many tasks.
     """
-    from kinora.operators.common import rank_within_key
-
     newest = [F.col("ts").desc(), F.col("event_id").desc()]
     likes = like_rows(events).join(movies.select("movie_id").distinct(), "movie_id", "left_semi").groupBy(
         "user_id", "movie_id").agg(F.count("*").alias("n"), F.max(_order_key()).alias("last")).where("n % 2 = 1")
