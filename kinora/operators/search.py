@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinora.operators.common import top_k_per_key
+from kinora.operators.common import broadcast_if_small, top_k_per_key
 
 SEARCH_FIELDS = {
     "title": ["title", "original_title"],
@@ -39,7 +39,8 @@ def substring_matches(requests: DataFrame, docs: DataFrame, key_col: str, text_c
     ``text_col``. With ``field_col`` in both, a request only meets docs of its
     own field, so one index serves several searched columns. Keys of one
     character use the unigram index, longer keys the bigram index, choosing
-    each key's rarest gram.
+    each key's rarest gram. The requests go to the texts: a posting carries its whole text, so the index is
+    many times larger in memory than its compressed size tells.
     """
     fk = [field_col] if field_col else []
     # An empty key is a substring of every text: pair it with every doc that has text.
@@ -57,7 +58,8 @@ def substring_matches(requests: DataFrame, docs: DataFrame, key_col: str, text_c
         _grams(F.col("_k"), 2))).alias("gram"))
     rarest = req_grams.join(df, [*fk, "gram"]).groupBy("req_id", *fk, "_k").agg(
         F.min_by("gram", F.struct("_df", "gram")).alias("gram"))
-    cand = rarest.join(postings, [*fk, "gram"])
+    # The merge hint counts where the requests are too many for a broadcast.
+    cand = postings.hint("merge").join(broadcast_if_small(rarest), [*fk, "gram"])
     return cand.where(F.col("_t").contains(F.col("_k"))).select("req_id", "doc_id").unionByName(every)
 
 
@@ -81,7 +83,9 @@ def search_catalog(requests: DataFrame, movies: DataFrame, page_size: int = 20)
     yr = req.where(F.col("search_type") == "year").withColumn("_y", F.col("search_key").try_cast("int")).join(
         m.select(F.col("movie_id").alias("doc_id"), F.col("year").alias("_y")), "_y").select("req_id", "doc_id")
     allhits = text_hits.unionByName(yr).distinct()
-    scored = allhits.join(m.select(F.col("movie_id").alias("doc_id"), "year", "pubdate", "ratings_count"), "doc_id")
+    # Hits can be many times the films, however small they are when compressed.
+    films = m.select(F.col("movie_id").alias("doc_id"), "year", "pubdate", "ratings_count").hint("shuffle_hash")
+    scored = allhits.join(films, "doc_id")
     totals = scored.groupBy("req_id").agg(F.count(F.lit(1)).alias("total"))
     order = [F.col("year").desc_nulls_last(), F.col("pubdate").desc_nulls_last(),
              F.col("ratings_count").desc_nulls_last(), F.col("doc_id").asc()]

@@ -74,3 +74,12 @@ def test_term_search_brute_force(spark, data_root):
                if all(_term_match(m, t) for t in re.split(r"\s+", q) if t)}
         got = {(r.query, r.movie_id) for r in catalog.term_search(spark, d).collect()}
         assert got == exp
+
+
+def test_texts_are_never_broadcast(spark):
+    requests = spark.createDataFrame([(1, "ab"), (2, "b")], "req_id long, key string")
+    docs = spark.createDataFrame([(i, "ab" * 20 + str(i)) for i in range(50)], "doc_id long, text string")
+    hits = S.substring_matches(requests, docs, "key", "text")
+    plan = hits._jdf.queryExecution().optimizedPlan().toString()
+    assert "leftHint=(strategy=merge), rightHint=(strategy=broadcast)" in plan
+    assert hits.count() == 100
