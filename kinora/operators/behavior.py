@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kinora.operators.common import attach_scalars
+
 ACTIONS = ("pv", "fav", "cart", "buy")
 # Implicit-rating weight of each action count.
 ACTION_WEIGHTS = {"pv": 0.2, "fav": 0.4, "cart": 0.6, "buy": 1.0}
@@ -43,15 +45,21 @@ def _as_text_columns(df: DataFrame, cols: list[str]) -> DataFrame:
 def column_cardinalities(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """Row count and distinct count per column, a null counting as one value.
 
-    Unpivots to (column, value) and aggregates twice: the first aggregation
-    collapses repeats map-side, the second counts groups per column.
+    Distinct pairs of column and value are counted per column. Whole numbers stay numbers and columns are told by
+    their place, because a task holds all different pairs of its rows.
     """
     cols = cols or df.columns
-    long = _as_text_columns(df, cols).unpivot([], cols, "column", "value")
-    per_value = long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
-    return per_value.groupBy("column").agg(
-        F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct")
-    )
+    whole = [c for c in cols if df.schema[c].dataType.typeName() in ("byte", "short", "integer", "long")]
+    texts = [c for c in cols if c not in whole]
+
+    def distinct(names: list[str], kind: str) -> DataFrame:
+        pairs = df.select(F.posexplode(F.array(*[F.col(c).cast(kind) for c in names])).alias("at", "value")).distinct()
+        return pairs.groupBy("at").agg(F.count(F.lit(1)).alias("distinct")).select(
+            F.array(*[F.lit(c) for c in names])[F.col("at")].alias("column"), "distinct")
+
+    counts = [distinct(names, kind) for names, kind in ((whole, "bigint"), (texts, "string")) if names]
+    return attach_scalars(reduce(DataFrame.unionByName, counts), df.agg(F.count(F.lit(1)).alias("rows"))).select(
+        "column", "rows", "distinct")
 
 
 def value_frequencies(df: DataFrame, cols: list[str], source_prefix: str) -> DataFrame:

@@ -124,3 +124,13 @@ def test_metric_summary_skips_nulls(spark):
                                 "epoch int, hits long, mse_loss double, ndcg double")
     got = {r.epoch: (r.hits, r.mse_loss, r.ndcg) for r in summarize_metrics(log, ["epoch"]).collect()}
     assert got == {1: (5, 0.5, 0.2), 2: (1, 1.0, 0.4)}
+
+
+def test_column_cardinalities_keep_numbers_as_numbers(spark):
+    from kinora.operators.behavior import column_cardinalities
+
+    rows = [(1, 5, "a", 0.5), (2, 5, "A", 0.5), (3, None, "a ", None), (3, None, None, 1.5)]
+    df = spark.createDataFrame(rows, "k long, n int, t string, d double")
+    assert {tuple(r) for r in column_cardinalities(df).collect()} == {("k", 4, 3), ("n", 4, 2), ("t", 4, 4), ("d", 4, 3)}
+    plan = column_cardinalities(df, ["k", "n"])._jdf.queryExecution().optimizedPlan().toString()
+    assert "as string" not in plan
