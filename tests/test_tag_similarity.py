@@ -122,3 +122,28 @@ def test_profile_neighbors_equal_python(spark, data_root, sub):
     assert got.keys() == exp.keys()
     for k, (s, rank) in exp.items():
         assert got[k][0] == pytest.approx(s, abs=1e-9) and got[k][1] == rank
+
+
+def test_users_with_equal_profiles_are_compared_once(spark, monkeypatch):
+    from kinora.operators import similarity, traits
+
+    # Made-up profiles: many users of two kinds and one user that is like neither.
+    tags = [(i, ["info_city", "info_gender"][i % 2], "x", 1) for i in range(300)] + [
+        (1000, "info_movie_tag", "a", 1), (1000, "info_movie_type", "b", 1), (1000, "like_movie_id", "7", 1),
+        (1000, "rating_movie_id", "7", 1), (1000, "info_hobbies", "c", 1)]
+    df = spark.createDataFrame(tags, "user_id long, tag_type string, tag_name string, tag_weight int").selectExpr(
+        "*", "timestamp'2024-01-01' AS create_time")
+    compared, search = [], traits._similar
+
+    def counted(rows, *rest):
+        compared.append(rows.count())
+        return search(rows, *rest)
+
+    monkeypatch.setattr(traits, "_similar", counted)
+    got = {}
+    for r in similarity.tag_neighbors(site.T.tag_profiles(df), k=5).collect():
+        got.setdefault(r.user_id, {})[r["rank"]] = (r.neighbor_id, r.sim)
+    assert compared == [3]
+    assert got.keys() == set(range(300))
+    for i, near in got.items():
+        assert near == {rank: (j, 1.0) for rank, j in enumerate([j for j in range(i % 2, 14, 2) if j != i][:5], 1)}
