@@ -134,3 +134,14 @@ def test_column_cardinalities_keep_numbers_as_numbers(spark):
     assert {tuple(r) for r in column_cardinalities(df).collect()} == {("k", 4, 3), ("n", 4, 2), ("t", 4, 4), ("d", 4, 3)}
     plan = column_cardinalities(df, ["k", "n"])._jdf.queryExecution().optimizedPlan().toString()
     assert "as string" not in plan
+
+
+def test_exported_states_tell_an_item_from_padding(spark):
+    # A made-up log in which an item has the id that stands for padding in states.
+    log = spark.createDataFrame([(i, 1, item, "pv", 100 + i) for i, item in enumerate([-1, 5, -1, 7])] + [
+        (9, 1, 8, "buy", 200)], "seq long, user_id long, item_id long, btag string, ts long")
+    split = S.time_split(log)
+    codes = S.item_vocabulary(split)
+    rows = S.encode_transitions(split, codes).orderBy("step").collect()
+    assert [(r.step, list(r.state)[-4:], r.action) for r in rows] == [
+        (2, [3, 3, 3, 0], 1), (3, [3, 3, 0, 1], 0), (4, [3, 0, 1, 0], 2)]
